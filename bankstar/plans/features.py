@@ -253,10 +253,4 @@ SELECT c.client_id, coalesce(t.total_transactions, 0) AS total_transactions,
        coalesce(t.avg_balance, 0) AS avg_balance, coalesce(s.loan_status, 0) AS loan_status
 FROM client c LEFT JOIN client_trans_stats t ON t.client_id = c.client_id
 LEFT JOIN client_loan_status s ON s.client_id = c.client_id""")
-CLIENT_YEAR_ACTIVITY_SQL = _with("""
-SELECT client_id, year, CAST(coalesce(sum(amount), 0) AS DECIMAL(38,2)) AS trans_amount,
-       count(*) AS trans_count, CAST(sum(balance) AS DOUBLE) / count(balance) AS balance,
-       arg_max(frequency, (date_full, trans_id)) FILTER (WHERE frequency IS NOT NULL) AS frequency,
-       arg_min(district_name, (date_full, trans_id)) FILTER (WHERE district_name IS NOT NULL) AS district_name,
-       arg_min(client_age, (date_full, trans_id)) FILTER (WHERE client_age IS NOT NULL) AS client_age
-FROM trans_enriched GROUP BY client_id, year""")
+CLIENT_YEAR_ACTIVITY_SQL = _with("SELECT * FROM client_year_activity")

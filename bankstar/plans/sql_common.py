@@ -89,6 +89,14 @@ client_features AS (
 client_loan_status AS (
   SELECT client_id, 1 AS has_loan, avg({score('status')}) AS loan_status
   FROM fact_loan GROUP BY client_id),
+client_year_activity AS (
+  SELECT client_id, year, CAST(coalesce(sum(amount), 0) AS DECIMAL(38,2)) AS trans_amount,
+         count(*) AS trans_count, CAST(sum(balance) AS DOUBLE) / count(balance) AS balance,
+         arg_max(frequency, (date_full, trans_id)) FILTER (WHERE frequency IS NOT NULL) AS frequency,
+         arg_min(district_name, (date_full, trans_id)) FILTER (WHERE district_name IS NOT NULL)
+           AS district_name,
+         arg_min(client_age, (date_full, trans_id)) FILTER (WHERE client_age IS NOT NULL) AS client_age
+  FROM trans_enriched GROUP BY client_id, year),
 region_labels AS (
   SELECT c.client_id, d.A3 AS label FROM client c JOIN district d ON d.A1 = c.district_id)
 """
