@@ -26,13 +26,18 @@ BRIDGE_COLUMNS = ["district_id", "client_id", "disp_id", "card_id"]
 MAX_CALENDAR_DAYS = 36_525
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Drop identical re-delivered rows (equal in every column).
-
-    Planned as a hash aggregate with a map-side partial step, so many copies
-    of one row collapse before the shuffle.
+def distinct_rows(df: DataFrame, key: str | None = None) -> DataFrame:
+    """Drop identical re-delivered rows.
+
+    With ``key``, rows are compared on that id only: in the bank's deliveries
+    two rows with the same transaction, loan or card id are copies of one
+    another, and hashing one long is far cheaper than hashing whole rows (it
+    also lets the scan skip columns nobody reads). Without it, rows equal in
+    every column are one row. Either way the plan is a hash aggregate with a
+    map-side partial step, so many copies of one row collapse before the
+    shuffle.
     """
-    return df.dropDuplicates()
+    return df.dropDuplicates([key]) if key else df.dropDuplicates()
 
 
 def dim_district(district: DataFrame) -> DataFrame:
@@ -47,7 +52,7 @@ def dim_client(client: DataFrame) -> DataFrame:
 
 def dim_card(card: DataFrame) -> DataFrame:
     """Every distinct card row: card_id, disp_id, type and issue stamp as stored."""
-    return distinct_rows(card.select("card_id", "disp_id", "type", "issued"))
+    return distinct_rows(card.select("card_id", "disp_id", "type", "issued"), "card_id")
 
 
 def dim_account(account: DataFrame) -> DataFrame:
@@ -56,7 +61,8 @@ def dim_account(account: DataFrame) -> DataFrame:
 
 def dim_loan(loan: DataFrame) -> DataFrame:
     """Every distinct loan row with its grant day decoded (null if no real day)."""
-    return distinct_rows(loan.select(*LOAN_COLUMNS)).withColumn("day", parse_date_key("date"))
+    return distinct_rows(loan.select(*LOAN_COLUMNS), "loan_id").withColumn(
+        "day", parse_date_key("date"))
 
 
 def date_bounds(*date_keys: DataFrame) -> DataFrame:
@@ -106,11 +112,9 @@ def account_bridge(account: DataFrame, disp: DataFrame, card: DataFrame) -> Data
             .select("account_id", "district_id", "client_id", "disp_id", "card_id"))
 
 
-def _fact(rows: DataFrame, columns: list[str], bridge: DataFrame,
-          raw_for_hot_keys: DataFrame | None) -> DataFrame:
-    hot = hot_keys((raw_for_hot_keys if raw_for_hot_keys is not None else rows)
-                   .select("account_id"), "account_id")
-    distinct = distinct_rows(rows.select(*columns))
+def _fact(rows: DataFrame, columns: list[str], key: str, bridge: DataFrame) -> DataFrame:
+    hot = hot_keys(rows.select("account_id"), "account_id")
+    distinct = distinct_rows(rows.select(*columns), key)
     joined = salted_join(distinct, bridge, "account_id", "inner", hot=hot,
                          salt_columns=columns)
     return joined.select(*columns, *BRIDGE_COLUMNS)
@@ -118,12 +122,12 @@ def _fact(rows: DataFrame, columns: list[str], bridge: DataFrame,
 
 def fact_trans(trans: DataFrame, bridge: DataFrame) -> DataFrame:
     """Each distinct transaction once per card of its account's first holder."""
-    return _fact(trans, TRANS_COLUMNS, bridge, trans)
+    return _fact(trans, TRANS_COLUMNS, "trans_id", bridge)
 
 
 def fact_loan(loan: DataFrame, bridge: DataFrame) -> DataFrame:
     """Each distinct loan once per card of its account's first holder."""
-    return _fact(loan, LOAN_COLUMNS, bridge, loan)
+    return _fact(loan, LOAN_COLUMNS, "loan_id", bridge)
 
 
 def with_calendar(fact: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -69,11 +69,11 @@ class StarInputs:
 
     @cached_property
     def distinct_trans(self) -> DataFrame:
-        return star.distinct_rows(self.source.trans.select(*star.TRANS_COLUMNS))
+        return star.distinct_rows(self.source.trans.select(*star.TRANS_COLUMNS), "trans_id")
 
     @cached_property
     def distinct_loan(self) -> DataFrame:
-        return star.distinct_rows(self.source.loan.select(*star.LOAN_COLUMNS))
+        return star.distinct_rows(self.source.loan.select(*star.LOAN_COLUMNS), "loan_id")
 
     @cached_property
     def districted_profile(self) -> DataFrame:

@@ -30,7 +30,8 @@ def client_age(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def status_score(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ordinal repayment code of each distinct loan."""
-    loans = star.distinct_rows(read_table(spark, source_dir, "loan").select(*star.LOAN_COLUMNS))
+    loans = star.distinct_rows(read_table(spark, source_dir, "loan").select(*star.LOAN_COLUMNS),
+                               "loan_id")
     return loans.select("loan_id", "status", score_expr("status").alias("status_score"))
 
 
