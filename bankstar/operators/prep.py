@@ -113,12 +113,16 @@ def label_codes(df: DataFrame, column: str, code_col: str) -> DataFrame:
 
 def temporal_split(activity: DataFrame, holdout_year: int = 1998) -> DataFrame:
     """'past' rows before the hold-out year, 'present' rows of it, and a 'future'
-    copy of the present rows relabelled to the following year."""
-    past = activity.where(F.col("year") < holdout_year).withColumn("part", F.lit("past"))
-    present = activity.where(F.col("year") == holdout_year)
-    future = present.withColumn("year", F.lit(holdout_year + 1).cast("int"))
-    return (past.unionByName(present.withColumn("part", F.lit("present")))
-            .unionByName(future.withColumn("part", F.lit("future"))))
+    copy of the present rows relabelled to the following year.
+
+    One pass: each hold-out row is exploded into its present and future copy.
+    """
+    year = F.col("year")
+    parts = F.when(year < holdout_year, F.array(F.lit("past"))).otherwise(
+        F.array(F.lit("present"), F.lit("future")))
+    rows = activity.where(year <= holdout_year).withColumn("part", F.explode(parts))
+    return rows.withColumn("year", F.when(F.col("part") == "future",
+                                          F.lit(holdout_year + 1)).otherwise(year).cast("int"))
 
 
 def no_nulls(columns: list[str]) -> Column:

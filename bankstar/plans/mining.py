@@ -78,7 +78,13 @@ def standard_scale(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- forecast inputs ---------------------------------------------------------
 
 def encoded_activity(ctx: FeatureInputs) -> DataFrame:
-    activity = feat.client_year_activity_of(ctx)
+    """Client-year activity with frequency and district codes.
+
+    The activity is checkpointed first: the two code tables and the rows
+    themselves all read it.
+    """
+    checkpoint_root(ctx.spark)
+    activity = feat.client_year_activity_of(ctx).checkpoint(eager=True)
     coded = prep.label_codes(activity, "frequency", "frequency_encoded")
     return prep.label_codes(coded, "district_name", "district_encoded")
 

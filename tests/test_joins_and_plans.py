@@ -38,7 +38,9 @@ def test_no_python_in_relational_plans(spark):
 
 def test_first_holder_is_an_aggregate_not_a_window(spark):
     plan = _plan(star.first_holder(spark, table_dir("sf0.001")))
-    assert "Window" not in plan and "HashAggregate" in plan or "ObjectHashAggregate" in plan
+    assert "Window" not in plan
+    # Struct minimums plan as a sort-based aggregate; any partial aggregate will do.
+    assert "partial_min" in plan and "Aggregate" in plan
 
 
 def test_scan_reads_only_needed_columns(spark):

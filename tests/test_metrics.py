@@ -83,7 +83,8 @@ def test_silhouette_matches_brute_force_and_sampling(spark):
     few = silhouette.silhouette_sampled(pts, "id", "g", ["a", "b", "c"], n_anchors=120).first()
     again = silhouette.silhouette_sampled(pts.repartition(7), "id", "g", ["a", "b", "c"],
                                           n_anchors=120).first()
-    assert few.n_anchors == 120 and few.silhouette == again.silhouette
+    # Same seeded anchors; partition sums may differ in the last bit.
+    assert few.n_anchors == 120 and math.isclose(few.silhouette, again.silhouette, rel_tol=1e-12)
     assert abs(few.silhouette - want) < 0.07
 
 
