@@ -302,11 +302,18 @@ def _forecast_fit(ctx: FeatureInputs, holdout_year: int):
     return rows, past, present, future, coefs, forest
 
 
-def _future_predictions(future: DataFrame, coefs, forest) -> DataFrame:
-    lr = future.withColumn("lr_trans_amount", models.linear_predict(coefs, FORECAST_FEATURES))
+_FUTURE_COLUMNS = ["client_id", "year", "lr_trans_amount", "rf_trans_amount"]
+
+
+def _scored(rows: DataFrame, coefs, forest) -> DataFrame:
+    """Rows with the least-squares and the forest prediction of each."""
+    lr = rows.withColumn("lr_trans_amount", models.linear_predict(coefs, FORECAST_FEATURES))
     both = models.predict_regressor(forest, lr, FORECAST_FEATURES)
-    return both.select("client_id", "year", "lr_trans_amount",
-                       F.col("prediction").alias("rf_trans_amount"))
+    return both.withColumnRenamed("prediction", "rf_trans_amount")
+
+
+def _future_predictions(future: DataFrame, coefs, forest) -> DataFrame:
+    return _scored(future, coefs, forest).select(*_FUTURE_COLUMNS)
 
 
 def forecast_task(spark: SparkSession, source_dir: str, output_dir: str | None = None,
@@ -321,19 +328,22 @@ def forecast_task(spark: SparkSession, source_dir: str, output_dir: str | None =
     forest = models.forest_regressor(past, FORECAST_FEATURES, "trans_amount",
                                      ["client_id", "year"])
     out = _out(spark, output_dir, "forecast_task")
-    lr_pred = present.select("client_id", "year", F.col("trans_amount").cast("double"),
-                             models.linear_predict(coefs, FORECAST_FEATURES).alias("prediction"))
-    rf_pred = models.predict_regressor(forest, present, FORECAST_FEATURES).select(
-        "client_id", "year", F.col("trans_amount").cast("double"), "prediction")
+    # Both models score the present and the future rows in one pass: the
+    # forest is broadcast to the executors once, and the scores are stored.
+    scored = _scored(rows.where(F.col("part") != "past"), coefs, forest).checkpoint(eager=True)
+    tested = scored.where(F.col("part") == "present")
     scores = []
-    for name, pred in (("linear_regression", lr_pred), ("random_forest", rf_pred)):
+    for name, col in (("linear_regression", "lr_trans_amount"),
+                      ("random_forest", "rf_trans_amount")):
+        pred = tested.select("client_id", "year", F.col("trans_amount").cast("double"),
+                             F.col(col).alias("prediction"))
         pred.write.mode("overwrite").parquet(f"{out}/predictions/{name}")
         stored = spark.read.parquet(f"{out}/predictions/{name}")
         value = metrics.scalar(metrics.r2(stored.select(F.col("trans_amount").alias("truth"),
                                                         "prediction")), "r2")
         scores.append((name, _round4(value)))
-    _future_predictions(future, coefs, forest).write.mode("overwrite").parquet(
-        f"{out}/next_year_forecast")
+    scored.where(F.col("part") == "future").select(*_FUTURE_COLUMNS).write.mode(
+        "overwrite").parquet(f"{out}/next_year_forecast")
     rows.unpersist()
     return spark.createDataFrame(scores, schema)
 
