@@ -362,6 +362,28 @@ def next_year_forecast(spark: SparkSession, source_dir: str,
     return _future_predictions(future, coefs, forest)
 
 
+def turnover_persistence(spark: SparkSession, source_dir: str,
+                         holdout_year: int = HOLDOUT_YEAR) -> DataFrame:
+    """R^2 of the naive forecast "a client's hold-out-year turnover equals the
+    year before's", over clients active in both years: the baseline that the
+    forecast models have to beat.
+
+    One aggregation: the two years of client-year activity are grouped by
+    client (no self-join), then reduced to the R^2 sums.
+    """
+    activity = feat.client_year_activity_of(FeatureInputs(spark, source_dir))
+    year = F.col("year")
+    amount = F.col("trans_amount").cast("double")
+    pairs = (activity.where(year.isin(holdout_year - 1, holdout_year))
+             .groupBy("client_id")
+             .agg(F.sum(F.when(year == holdout_year, amount)).alias("truth"),
+                  F.sum(F.when(year == holdout_year - 1, amount)).alias("prediction"))
+             .where(F.col("truth").isNotNull() & F.col("prediction").isNotNull()))
+    return pairs.agg(*metrics.r2_sums()).select(
+        F.lit(holdout_year).cast("int").alias("holdout_year"),
+        F.col("n").alias("n_clients"), metrics.r2_from_sums().alias("r2"))
+
+
 # --- reliability -------------------------------------------------------------
 
 def _reliability_split(ctx: FeatureInputs) -> DataFrame:
@@ -593,3 +615,20 @@ SELECT task, n_rows, CAST(n_classes AS BIGINT) AS n_classes,
        CASE WHEN task = 'forecast' THEN ok
             ELSE n_rows > 0 AND (n_classes IS NULL OR n_classes >= 2) END AS runnable
 FROM g""")
+
+TURNOVER_PERSISTENCE_SQL = _with(f"""
+, pairs AS (
+  SELECT client_id,
+         sum(CASE WHEN year = {HOLDOUT_YEAR} THEN CAST(trans_amount AS DOUBLE) END) AS truth,
+         sum(CASE WHEN year = {HOLDOUT_YEAR - 1} THEN CAST(trans_amount AS DOUBLE) END) AS prediction
+  FROM client_year_activity WHERE year IN ({HOLDOUT_YEAR - 1}, {HOLDOUT_YEAR})
+  GROUP BY client_id),
+kept AS (SELECT * FROM pairs WHERE truth IS NOT NULL AND prediction IS NOT NULL),
+sums AS (SELECT sum((truth - prediction) * (truth - prediction)) AS sse,
+                var_pop(truth) * count(truth) AS sst, count(truth) AS n FROM kept)
+SELECT CAST({HOLDOUT_YEAR} AS INTEGER) AS holdout_year, n AS n_clients,
+       CASE WHEN n = 0 THEN NULL
+            WHEN sst = 0 THEN CASE WHEN sse = 0 THEN 1.0 ELSE 0.0 END
+            ELSE 1 - sse / sst END AS r2
+FROM sums
+""")
