@@ -77,6 +77,10 @@ def test_silhouette_matches_brute_force_and_sampling(spark):
     exact = metrics.scalar(silhouette.silhouette_exact(pts, "id", "g", ["a", "b", "c"], block=70),
                            "silhouette")
     assert math.isclose(exact, want, rel_tol=1e-9)
+    # Small tiles: several anchor and point tiles per task.
+    tiled = metrics.scalar(silhouette.silhouette_exact(pts.repartition(2), "id", "g",
+                                                       ["a", "b", "c"], tile=16), "silhouette")
+    assert math.isclose(tiled, want, rel_tol=1e-9)
     sampled = silhouette.silhouette_sampled(pts.repartition(5), "id", "g", ["a", "b", "c"],
                                             n_anchors=1000).first()
     assert sampled.n_anchors == 300 and math.isclose(sampled.silhouette, want, rel_tol=1e-9)
