@@ -62,3 +62,21 @@ def test_temporal_split(spark):
     parts = sorted((r.client_id, r.year, r.part) for r in prep.temporal_split(df, 1998).collect())
     assert parts == [(1, 1997, "past"), (1, 1998, "present"), (1, 1999, "future"),
                      (2, 1998, "present"), (2, 1999, "future")]
+
+
+def test_temporal_split_matches_definition_on_odd_rows(spark):
+    # Made-up rows: a null year, a repeated row, a year past the hold-out.
+    rows = [(1, 1996, 5.0), (1, 1996, 5.0), (1, None, 2.0), (2, 1998, 7.0),
+            (3, 2000, 1.0), (3, 1998, None), (4, 1997, 3.0)]
+    df = spark.createDataFrame(rows, "client_id long, year int, v double")
+    got = sorted(tuple(r) for r in prep.temporal_split(df, 1998)
+                 .select("client_id", "year", "v", "part").collect())
+    want = []
+    for c, y, v in rows:
+        if y is None or y > 1998:
+            continue
+        if y < 1998:
+            want.append((c, y, v, "past"))
+        else:
+            want += [(c, 1998, v, "present"), (c, 1999, v, "future")]
+    assert got == sorted(want, key=lambda t: (t[0], t[1], t[2] is None, t[2] or 0.0, t[3]))
