@@ -27,7 +27,7 @@ from bankstar.llm.common import flat_bytes, id_remainder, read_table, stored, te
 from bankstar.llm.word_hashes import BASE, mixed, word_hashes
 from bankstar.session import fresh_work_path
 
-BLOCK_BYTES = 24_000_000
+BLOCK_BYTES = 16_000_000
 LARGEST_DISCOUNTED = 5
 HELD_OUT = 0
 START, END = np.uint64(1), np.uint64(2)

@@ -35,9 +35,23 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, limit: int = 2_000_000) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of the texts in ``data``, and where each text's words start
-    (one more entry than texts). A-Z count as lower case."""
+    (one more entry than texts). A-Z count as lower case.
+
+    Works on about ``limit`` bytes at a time, to keep the arrays small.
+    """
+    hashes, starts, first = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)], 0
+    while first < len(offsets) - 1:
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1)
+        part, bounds = hash_words(data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
+        starts.append(bounds[1:] + starts[-1][-1])
+        hashes.append(part)
+        first = last
+    return np.concatenate(hashes), np.concatenate(starts)
+
+
+def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     inside = ~_gap[data]
     first = np.zeros(len(data) + 1, bool)
     first[offsets] = True
