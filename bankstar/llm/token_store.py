@@ -31,7 +31,7 @@ from bankstar.session import fresh_work_path
 END_ID = 0
 CHECKPOINT = 256
 CODE_BITS = 16
-KNOWN_PIECES = 500_000
+KNOWN_PIECES = 1_200_000
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 _encoders: dict[str, "PieceEncoder"] = {}
