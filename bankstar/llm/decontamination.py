@@ -83,6 +83,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
     than five words match nothing. Rows that share a doc_id count as one document, an
     item that occurs twice is reported once. Either table may be empty.
     """
+    docs = docs.select("doc_id", "text")
     items = stored(item_shingles(benchmark), "items")
     places = stored(anchored_windows(docs.where("doc_id is not null"), items, similarity), "item-windows")
     words = docs.join(places, "doc_id").select("doc_id", F.explode("places").alias("place"), "text")

@@ -94,7 +94,9 @@ def aligned(a: list[int], b: list[int]) -> list[tuple[int, int]]:
             continue
         in_a, in_b = Counter(a[i:m]), Counter(b[j:n])
         places = {line: k for k, line in enumerate(a[i:m], i) if in_a[line] == 1 and in_b.get(line) == 1}
-        shared = [(places[line], k) for k, line in enumerate(b[j:n], j) if line in places]
+        if not places:  # every common line is repeated: their first occurrences hold the alignment
+            places = {line: a.index(line, i, m) for line in in_a if line in in_b}
+        shared = [(places.pop(line), k) for k, line in enumerate(b[j:n], j) if line in places]
         kept = [shared[k] for k in rising([x for x, _ in shared])]
         # The next part starts with an aligned line and grows forward; the one before grows backward.
         for (x, y), (u, v) in zip([(i, j), *kept], [*kept, (m, n)]):
@@ -152,11 +154,12 @@ def without_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFram
     Other columns stay as they are; a document may be left with an empty text.
     """
     found = stored(find_repeats(docs, least_words), "repeats")
-    rest = F.filter(F.split("text", "\n"), lambda line, k: ~F.array_contains("removed", k))
-    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))
-    return docs.join(found, "doc_id", "left").select(
-        *[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns],
-        F.coalesce(F.size("removed"), F.lit(0)).alias("removed_lines"))
+    removed = F.col("r.removed")
+    rest = F.filter(F.split("d.text", "\n"), lambda line, k: ~F.array_contains(removed, k))
+    text = F.when(removed.isNull(), F.col("d.text")).otherwise(F.array_join(rest, "\n")).alias("text")
+    return docs.alias("d").join(found.alias("r"), F.expr("d.doc_id = r.doc_id"), "left").select(
+        *[text if c == "text" else F.col(f"d.`{c}`") for c in docs.columns],
+        F.coalesce(F.size(removed), F.lit(0)).alias("removed_lines"))
 
 
 def deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:

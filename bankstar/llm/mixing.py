@@ -101,12 +101,14 @@ def mixing_plan(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_epoc
 
 
 def with_copies(docs: DataFrame, plan: DataFrame, seed: int = SEED) -> DataFrame:
-    """``docs`` with ``copies``, how often the mix takes each row, and its source's
-    source_size and target."""
-    taken = F.col("epochs") + F.coalesce((draw(seed) <= F.col("place")).cast("long"), F.lit(0)) + F.coalesce(
-        F.array_contains("fills", draw(seed)).cast("long"), F.lit(0))
-    return (docs.alias("d").join(plan.alias("m"), F.expr("d.source <=> m.source"))
-            .select("d.*", "source_size", "target", taken.alias("copies")))
+    """Each row of ``docs`` as ``row``, with ``copies``, how often the mix takes it, and its
+    source's source_size and target."""
+    rows = docs.select(F.struct("*").alias("row"), F.col("source"), draw(seed).alias("place"))
+    place = F.col("d.place")
+    once_more = (place <= F.col("m.place")) | F.array_contains("m.fills", place)
+    return (rows.alias("d").join(plan.alias("m"), F.expr("d.source <=> m.source"))
+            .select("row", "m.source_size", "m.target",
+                    (F.col("m.epochs") + F.coalesce(once_more.cast("long"), F.lit(0))).alias("copies")))
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS,
@@ -120,8 +122,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_epochs: int =
     """
     sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
     chosen = with_copies(docs, mixing_plan(sizes, weights, max_epochs, seed), seed)
-    copy = F.explode(F.when(F.col("copies") > 0, F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return chosen.select(*[F.col(f"`{c}`") for c in docs.columns], copy.alias("_copy")).drop("_copy")
+    copies = F.explode(F.when(F.col("copies") > 0, F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    return chosen.select("row", copies).select("row.*")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,4 +132,5 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
     return with_copies(sizes, mixing_plan(sizes)).select(
-        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source")
+        "row.doc_id", "row.size", "source_size", "target",
+        (F.col("copies") * F.col("row.size")).alias("taken"), "row.source")

@@ -197,7 +197,7 @@ def find_groups(docs: DataFrame) -> DataFrame:
     doc_id are left out. Rows that share a doc_id are one document with all their texts.
     An empty table gives no rows.
     """
-    docs = docs.where("doc_id is not null")
+    docs = docs.where("doc_id is not null").select("doc_id", "text")
     sketches = stored(sketch(docs), "sketches")
     first = F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("c")
     classes = stored(sketches.where("n_shingles > 0").groupBy("digest").agg(first).select(

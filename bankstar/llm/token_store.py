@@ -230,7 +230,9 @@ def write_bits(ids: np.ndarray, counts: np.ndarray, codes: np.ndarray, lengths:
 
 def decode_table(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     """For every value of the next ``width`` bits, the id it starts with and that id's length."""
-    width = int(lengths.max()) if len(lengths) else 1
+    if not lengths.any():
+        return np.zeros(2, np.int64), np.zeros(2, np.int64), 1
+    width = int(lengths.max())
     order = np.lexsort((np.arange(len(lengths)), lengths))
     order = order[lengths[order] > 0]
     ids = np.repeat(order, 1 << (width - lengths[order]))
