@@ -29,9 +29,6 @@ FORECAST_FEATURES = ["trans_count", "balance", "client_age", "frequency_encoded"
                      "district_encoded"]
 RELIABILITY_FEATURES = ["total_transactions", "avg_balance"]
 HOLDOUT_YEAR = 1998
-# Above this many points the segmentation scores use the anchor estimate of
-# the silhouette (linear in the points) instead of the exact, quadratic one.
-EXACT_SILHOUETTE_LIMIT = 20_000
 
 
 def _round4(x) -> float:
@@ -229,19 +226,20 @@ def hierarchical_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     return clustering.ward(points, "client_id", SEGMENT_FEATURES)
 
 
-def _silhouette_value(points: DataFrame, labels: DataFrame) -> float | None:
+def _silhouette_value(points: DataFrame, labels: DataFrame, sampled: bool) -> float | None:
     labelled = points.join(labels, "client_id")
-    n = labelled.count()
-    if n <= EXACT_SILHOUETTE_LIMIT:
-        res = silhouette.silhouette_exact(labelled, "client_id", "cluster", SEGMENT_FEATURES)
-    else:
-        res = silhouette.silhouette_sampled(labelled, "client_id", "cluster", SEGMENT_FEATURES)
+    score = silhouette.silhouette_sampled if sampled else silhouette.silhouette_exact
+    res = score(labelled, "client_id", "cluster", SEGMENT_FEATURES)
     return metrics.scalar(res, "silhouette")
 
 
 def segmentation_task(spark: SparkSession, source_dir: str,
-                      output_dir: str | None = None) -> DataFrame:
-    """k-means versus Ward on all clients, scored by silhouette; labels stored."""
+                      output_dir: str | None = None, sampled: bool = False) -> DataFrame:
+    """k-means versus Ward on all clients, scored by silhouette; labels stored.
+
+    The silhouette is exact, which takes time quadratic in the clients; with
+    ``sampled`` it is the linear estimate from seeded anchor points.
+    """
     schema = "model string, clusters int, silhouette double"
     points = _segment_points(FeatureInputs(spark, source_dir))
     n = points.count()
@@ -257,7 +255,7 @@ def segmentation_task(spark: SparkSession, source_dir: str,
         labels = labels.checkpoint(eager=True)
         labels.write.mode("overwrite").parquet(f"{out}/labels/{name}")
         k = labels.agg(F.countDistinct("cluster")).first()[0]
-        rows.append((name, int(k), _round4(_silhouette_value(points, labels))))
+        rows.append((name, int(k), _round4(_silhouette_value(points, labels, sampled))))
     points.unpersist()
     return spark.createDataFrame(rows, schema)
 
@@ -348,9 +346,12 @@ def forecast_task(spark: SparkSession, source_dir: str, output_dir: str | None =
     return spark.createDataFrame(scores, schema)
 
 
-def next_year_forecast(spark: SparkSession, source_dir: str,
-                       holdout_year: int = HOLDOUT_YEAR) -> DataFrame:
-    """Both forecast models applied to the next-year copies of the hold-out rows."""
+def next_year_forecast(spark: SparkSession, source_dir: str, holdout_year: int = HOLDOUT_YEAR,
+                       output_dir: str | None = None) -> DataFrame:
+    """Both forecast models applied to the next-year copies of the hold-out rows.
+
+    The predictions are stored below ``output_dir`` and returned as read back.
+    """
     ctx = FeatureInputs(spark, source_dir)
     rows, past, present, future = _forecast_inputs(ctx, holdout_year)
     schema = "client_id long, year int, lr_trans_amount double, rf_trans_amount double"
@@ -359,7 +360,10 @@ def next_year_forecast(spark: SparkSession, source_dir: str,
     coefs = models.least_squares(past, FORECAST_FEATURES, "trans_amount")
     forest = models.forest_regressor(past, FORECAST_FEATURES, "trans_amount",
                                      ["client_id", "year"])
-    return _future_predictions(future, coefs, forest)
+    path = f"{_out(spark, output_dir, 'next_year_forecast')}/predictions"
+    predictions = _future_predictions(future, coefs, forest)
+    predictions.write.mode("overwrite").parquet(path)
+    return spark.read.schema(predictions.schema).parquet(path)
 
 
 def turnover_persistence(spark: SparkSession, source_dir: str,

@@ -42,16 +42,16 @@ def source_load(spark: SparkSession, source_dir: str, output_dir: str | None = N
                                   & F.col(f"_typed_{i}").isNull(), 1))
                    for i, (n, _, conv) in enumerate(cols) if conv]
             row = stats.agg(F.count(F.lit(1)).alias("n"), *bad).first()
-            n_read = row[0]
-            n_bad = sum(row[i] for i in range(1, len(conv_names) + 1))
-            path = f"{out}/{name}"
-            stored.dropDuplicates().select(*[c for _, c, _ in cols]).write.mode(
-                "overwrite").parquet(path)
-            n_loaded = spark.read.parquet(path).count()
-            report.append((name, n_read, n_loaded, n_read - n_loaded, n_bad))
         except Exception:
             # An unreadable table is reported with zero rows; the others still load.
             report.append((name, 0, 0, 0, 0))
+            continue
+        n_bad = sum(row[i] for i in range(1, len(conv_names) + 1))
+        path = f"{out}/{name}"
+        loaded = stored.dropDuplicates().select(*[c for _, c, _ in cols])
+        loaded.write.mode("overwrite").parquet(path)
+        n_loaded = spark.read.schema(loaded.schema).parquet(path).count()
+        report.append((name, row[0], n_loaded, row[0] - n_loaded, n_bad))
     return spark.createDataFrame(report, LOAD_SCHEMA)
 
 

@@ -51,6 +51,10 @@ def read_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
             .option("inferSchema", "false").option("mode", "PERMISSIVE").csv(path))
 
 
+# What counts as a number in a text column; 'NaN', 'inf' or '12d' do not.
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def _typed(col_name: str, stored: T.DataType, declared: T.DataType) -> Column:
     """Cast one stored column to its declared type; failures become null."""
     c = F.col(f"`{col_name}`")
@@ -58,6 +62,8 @@ def _typed(col_name: str, stored: T.DataType, declared: T.DataType) -> Column:
         return c
     if isinstance(stored, T.StringType):
         c = F.trim(c)
+        if isinstance(declared, T.NumericType):
+            c = F.when(c.rlike(NUMBER), c)
     return c.try_cast(declared)
 
 

@@ -40,10 +40,11 @@ REQUIRED: dict[str, tuple[str, ...]] = {
     "account": ("account_id", "district_id", "frequency", "date"),
     "client": ("client_id", "birth_number"),
     "disp": ("disp_id", "client_id", "account_id"),
-    "card": ("card_id", "disp_id", "type"),
+    "card": ("card_id", "disp_id", "type", "issued"),
     "loan": ("loan_id", "account_id", "date", "amount", "duration", "payments", "status"),
     "standing_order": ("order_id", "account_id"),
-    "trans": ("trans_id", "account_id", "date", "amount", "balance"),
+    "trans": ("trans_id", "account_id", "date", "type", "operation", "amount", "balance",
+              "k_symbol", "bank", "account"),
 }
 
 

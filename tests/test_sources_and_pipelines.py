@@ -77,22 +77,42 @@ def test_merge_in_any_order_with_repeats_equals_fact(spark, banks, scratch_dir):
         table = f"{scratch_dir}/merge_{uuid.uuid4().hex[:6]}"
         for i, name in enumerate(order):
             merge.merge_trans_batch(spark, batches[name], ctx.bridge, table, f"{name}{i}",
-                                    n_buckets=4)
+                                    bucket_ids=2)
         assert sorted(merge.read_fact_table(spark, table).collect()) == want
 
 
+def test_merge_finishes_a_stopped_batch_first(spark, banks, scratch_dir, monkeypatch):
+    from bankstar.plans.context import StarInputs
+    ctx = StarInputs(spark, banks[0])
+    trans = ctx.source.trans
+    table = f"{scratch_dir}/merge_{uuid.uuid4().hex[:6]}"
+    merge.merge_trans_batch(spark, trans.where("trans_id = 6"), ctx.bridge, table, "unknown", bucket_ids=100)
+    first, second = trans.where("trans_id <= 3"), trans.where("trans_id > 3")
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(merge, "_write_marker", stop)
+        with pytest.raises(RuntimeError):
+            merge.merge_trans_batch(spark, first, ctx.bridge, table, "first", bucket_ids=100)
+    merge.merge_trans_batch(spark, second, ctx.bridge, table, "second", bucket_ids=100)
+    merge.merge_trans_batch(spark, first, ctx.bridge, table, "first", bucket_ids=100)
+    assert sorted(merge.read_fact_table(spark, table).collect()) == sorted(ctx.fact_trans.collect())
+
+
 def test_merge_replaces_a_known_key(spark, banks, scratch_dir):
     from bankstar.plans.context import StarInputs
     ctx = StarInputs(spark, banks[0])
     table = f"{scratch_dir}/merge_{uuid.uuid4().hex[:6]}"
     trans = ctx.source.trans
-    merge.merge_trans_batch(spark, trans, ctx.bridge, table, "all", n_buckets=4)
+    merge.merge_trans_batch(spark, trans, ctx.bridge, table, "all", bucket_ids=2)
     corrected = trans.where("trans_id = 1").withColumn("amount", F.lit(99).cast("decimal(18,2)"))
-    merge.merge_trans_batch(spark, corrected, ctx.bridge, table, "fix", n_buckets=4)
+    merge.merge_trans_batch(spark, corrected, ctx.bridge, table, "fix", bucket_ids=2)
     rows = merge.read_fact_table(spark, table).where("trans_id = 1").collect()
     assert len(rows) == 1 and float(rows[0].amount) == 99
     # A batch already marked as applied is skipped.
-    merge.merge_trans_batch(spark, trans, ctx.bridge, table, "fix", n_buckets=4)
+    merge.merge_trans_batch(spark, trans, ctx.bridge, table, "fix", bucket_ids=2)
     assert merge.read_fact_table(spark, table).where("trans_id = 1").first().amount == 99
 
 
@@ -130,3 +150,20 @@ def test_district_month_stream_equals_batch(spark, banks, scratch_dir):
                  for r in spark.read.parquet(f"{work}/out").collect())
     assert got == [("Alpha", 1997, 1, 100.0, 1), ("Alpha", 1998, 1, 50.0, 1),
                    ("Beta", 1997, 3, 10.0, 1)]
+
+
+def test_pivot_is_stored_with_one_column_per_year(spark, banks, scratch_dir):
+    from bankstar.plans import reports
+    out = f"{scratch_dir}/pivot_{uuid.uuid4().hex[:6]}"
+    cells = reports.pivot_trans_district(spark, banks[0], out).collect()
+    stored = spark.read.parquet(f"{out}/pivot_trans_district")
+    assert len(stored.columns) == 1 + len({r["year"] for r in cells})
+    assert stored.count() == len({r["district_name"] for r in cells})
+
+
+def test_only_numbers_become_numbers(spark, scratch_dir):
+    from bankstar.sources.bank import to_declared
+    texts = ["1.5", " 2 ", "-3e2", ".5", "12d", "1f", "NaN", "inf", "?", "", None]
+    table = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "A1 int, A12 string")
+    got = {r["A1"]: r["A12"] for r in to_declared(table, "district").collect()}
+    assert [got[i] for i in range(len(texts))] == [1.5, 2.0, -300.0, 0.5] + [None] * 7
