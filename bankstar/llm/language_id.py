@@ -37,7 +37,7 @@ def sample_labelled(labelled: DataFrame, per_language: int = SAMPLE_TEXTS) -> Da
 
 def fold_table() -> np.ndarray:
     """Each byte's folded value: A-Z as a-z, all other bytes as they are."""
-    fold = np.arange(256)
+    fold = np.arange(256, dtype=np.uint8)
     fold[65:91] += 32
     return fold
 
@@ -65,7 +65,8 @@ class PpmModel:
         fold = fold_table()
         streams = {k: fold[np.frombuffer(b"".join(b"  " + t for t in v), np.uint8)]
                    for k, v in samples.items()}
-        known = np.unique(np.concatenate([np.array([32]), *streams.values()]))
+        seen = sum((np.bincount(s, minlength=256) for s in streams.values()), np.arange(256) == 32)
+        known = np.flatnonzero(seen)
         self.symbols = np.zeros(256, np.int32)
         self.symbols[known] = np.arange(1, len(known) + 1)
         self.symbols = self.symbols[fold]
@@ -75,7 +76,7 @@ class PpmModel:
         self.size = size
         self.bits = np.zeros((size ** 3, len(self.languages)), np.float32)
         for k, language in enumerate(self.languages):
-            s = self.symbols[streams[language]].astype(np.int64)
+            s = self.symbols[streams.pop(language)]
             three = np.bincount((s[:-2] * size + s[1:-1]) * size + s[2:], minlength=size ** 3)
             three = three.reshape(size, size, size).astype(np.float32)
             two = three.sum(0)
