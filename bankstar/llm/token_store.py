@@ -64,10 +64,10 @@ class PieceEncoder:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def learn(self, pieces: list[str]) -> None:
-        """Encodes pieces that follow a space, many in one text, and keeps their ids."""
+        """Encodes pieces that follow a space, a hundred in one text, and keeps their ids."""
         if not pieces:
             return
-        joined = ["".join(" " + p for p in pieces[i:i + 1000]) for i in range(0, len(pieces), 1000)]
+        joined = ["".join(" " + p for p in pieces[i:i + 100]) for i in range(0, len(pieces), 100)]
         ids = np.concatenate([np.asarray(x, np.int64) for x in self.encode(joined)])
         begin = np.flatnonzero(self.starts_piece[ids])
         if len(begin) != len(pieces):
@@ -83,7 +83,7 @@ class PieceEncoder:
         offsets = cut.offsets.to_numpy()
         coded = cut.values.slice(offsets[0], offsets[-1] - offsets[0]).dictionary_encode()
         offsets = offsets - offsets[0]
-        codes, pieces = coded.indices.to_numpy(), coded.dictionary.to_pylist()
+        codes, pieces = coded.indices.to_numpy(), coded.dictionary.to_numpy(zero_copy_only=False)
         heads = codes[offsets[:-1]]
         inner = np.ones(len(codes), bool)
         inner[offsets[:-1]] = False
@@ -91,9 +91,11 @@ class PieceEncoder:
         used[codes[inner]] = True
         if len(self.slots) > KNOWN_PIECES:
             self.forget()
-        self.learn([p for p, u in zip(pieces, used) if u and p not in self.slots])
-        slot = np.array([self.slots[p] if u else 0 for p, u in zip(pieces, used)], np.int64)
-        first = self.encode([pieces[h] for h in heads])
+        inside = pieces[used].tolist()
+        self.learn([p for p in inside if p not in self.slots])
+        slot = np.zeros(len(pieces), np.int64)
+        slot[used] = np.fromiter(map(self.slots.__getitem__, inside), np.int64, len(inside))
+        first = self.encode(pieces[heads].tolist())
         first_ids = np.concatenate([np.asarray(x, np.int64) for x in first])
         first_length = np.array([len(x) for x in first], np.int64)
         pool = np.concatenate([self.ids, first_ids])
@@ -250,15 +252,14 @@ def read_bits(words: np.ndarray, word_start: np.ndarray, counts: np.ndarray, che
     put = np.cumsum(left) - left
     at = checkpoints.astype(np.int64) + np.repeat(word_start * 16, marks)
     words = np.concatenate([words.astype(np.int64), [0, 0, 0]])
+    windows = (words[:-2] << 32) | (words[1:-1] << 16) | words[2:]
     order = np.argsort(-left, kind="stable")
     at, put, left = at[order], put[order], left[order]
     out = np.zeros(int(counts.sum()), np.int64)
     for step in range(int(left[0]) if len(left) else 0):
         n = int(np.searchsorted(-left, -step, "left"))
         here = at[:n]
-        w = here >> 4
-        window = (words[w] << 32) | (words[w + 1] << 16) | words[w + 2]
-        key = (window >> (48 - width - (here & 15))) & ((1 << width) - 1)
+        key = (windows[here >> 4] >> (48 - width - (here & 15))) & ((1 << width) - 1)
         out[put[:n] + step] = symbol[key]
         at[:n] += length[key]
     return out
