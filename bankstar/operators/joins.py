@@ -2,8 +2,9 @@
 
 One account may carry a large share of all transactions. A plain shuffle join
 on ``account_id`` would send all of that account's rows to one task. Here the
-keys of the large side that hold more than ``spark.bankstar.hotKeyRows`` rows
-are found first (a column-pruned, partially aggregated count); their rows are
+keys of the large side that hold more than ``spark.bankstar.hotKeyRows`` rows,
+and more than one in ``MOST_HOT_KEYS`` of all rows, are found first (a
+column-pruned, partially aggregated count); their rows are
 spread over several salt values and the matching rows of the keyed side are
 copied once per salt, so every task receives a bounded share. Keys below the
 threshold join as usual, and adaptive execution still chooses broadcast or
@@ -22,16 +23,18 @@ from bankstar.session import hot_key_rows
 
 SALT = "_bankstar_salt"
 SALTS = "_bankstar_salts"
+MOST_HOT_KEYS = 10_000
 
 
 def hot_keys(df: DataFrame, key: str, threshold: int | None = None) -> DataFrame | None:
     """Keys of ``df`` holding at least ``threshold`` rows, with their salt count.
 
-    The result has at most ``rows(df) / threshold`` rows, which bounds what is
-    collected and later broadcast. Returns None when no key is hot.
+    Unless a threshold is given, it grows with ``df``, so that at most
+    ``MOST_HOT_KEYS`` keys are collected and later broadcast. Returns None when no
+    key is hot.
     """
     spark = df.sparkSession
-    limit = threshold or hot_key_rows(spark)
+    limit = threshold or max(hot_key_rows(spark), math.ceil(df.count() / MOST_HOT_KEYS))
     rows = (df.where(F.col(key).isNotNull()).groupBy(key).count()
             .where(F.col("count") >= limit).collect())
     if not rows:
@@ -54,7 +57,7 @@ def salted_join(big: DataFrame, keyed: DataFrame, key: str, how: str = "inner",
     if hot is None:
         return big.join(keyed, key, how)
     cols = salt_columns or big.columns
-    hot_b = F.broadcast(hot)  # bounded: at most rows / threshold keys
+    hot_b = F.broadcast(hot)  # bounded: see hot_keys
     big_s = (big.join(hot_b, key, "left")
              .withColumn(SALT, F.when(F.col(SALTS).isNull(), F.lit(0)).otherwise(
                  F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.col(SALTS)).cast("int")))
