@@ -77,11 +77,8 @@ class StarInputs:
 
     @cached_property
     def districted_profile(self) -> DataFrame:
-        """Bridged accounts whose district is known, with name and region.
-
-        The district table is fixed at 77 rows, so it is broadcast.
-        """
-        return self.profile.join(F.broadcast(self.dim_district), "district_id")
+        """Bridged accounts whose district is known, with name and region."""
+        return self.profile.join(self.dim_district, "district_id")
 
 
 def _client_ages(client: DataFrame) -> DataFrame:
@@ -114,4 +111,4 @@ class FeatureInputs(StarInputs):
                 .groupBy("account_id", "district_id", "client_id", "client_age",
                          "frequency", "account_date")
                 .agg(F.count(F.lit(1)).alias("fact_rows")))
-        return prof.join(F.broadcast(self.dim_district), "district_id")
+        return prof.join(self.dim_district, "district_id")

@@ -56,7 +56,7 @@ def trans_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
     ctx = FeatureInputs(spark, source_dir)
     hot = hot_keys(ctx.source.trans.select("account_id"), "account_id")
     rows = star.with_valid_day(ctx.distinct_trans)
-    bridge = ctx.enriched_bridge.join(F.broadcast(ctx.dim_district), "district_id")
+    bridge = ctx.enriched_bridge.join(ctx.dim_district, "district_id")
     joined = salted_join(rows, bridge, "account_id", hot=hot, salt_columns=star.TRANS_COLUMNS)
     return joined.select(
         "trans_id", "card_id", "client_id", "account_id", "amount", "balance",

@@ -29,8 +29,8 @@ def _coverage(fact_name: str, keyed: DataFrame, dims: dict[str, DataFrame]) -> D
     for dim_name, key in DIMENSIONS:
         dim_keys = dims[dim_name].select(F.col(key).alias("_k")).distinct().withColumn(
             "_hit", F.lit(True))
-        if dim_name in ("dim_date", "dim_district"):
-            dim_keys = F.broadcast(dim_keys)  # calendar and districts are bounded
+        if dim_name == "dim_date":
+            dim_keys = F.broadcast(dim_keys)  # under 100 years of days
         per_key = keyed.groupBy(F.col(key).alias("_k")).agg(F.sum("w").alias("w"))
         part = (per_key.join(dim_keys, "_k", "left")
                 .agg(F.coalesce(F.sum("w"), F.lit(0)).cast("long").alias("n_rows"),

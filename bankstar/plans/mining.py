@@ -504,8 +504,7 @@ def f1_weighted(spark: SparkSession, source_dir: str) -> DataFrame:
 def region_points(ctx: FeatureInputs) -> DataFrame:
     """client_features points labelled by the region of the client's home district."""
     regions = (ctx.source.client.select("client_id", "district_id")
-               .join(F.broadcast(ctx.source.district.select(F.col("A1").alias("district_id"),
-                                                            F.col("A3").alias("region"))),
+               .join(ctx.source.district.select(F.col("A1").alias("district_id"), F.col("A3").alias("region")),
                      "district_id"))
     return feat.client_features_of(ctx).join(regions.select("client_id", "region"), "client_id")
 
@@ -526,7 +525,7 @@ def cluster_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """Number of distinct home regions among clients with a known district."""
     client = read_table(spark, source_dir, "client", ("client_id", "district_id"))
     district = read_table(spark, source_dir, "district", ("A1", "A3"))
-    labelled = client.join(F.broadcast(district), client.district_id == district.A1)
+    labelled = client.join(district, client.district_id == district.A1)
     return labelled.agg(F.countDistinct("A3").alias("clusters"),
                         F.count(F.lit(1)).alias("n_points"))
 

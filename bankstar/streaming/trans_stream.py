@@ -55,8 +55,7 @@ def start_fact_stream(spark: SparkSession, trans_dir: str, bridge: DataFrame, ou
 
 def district_profile(account: DataFrame, district: DataFrame) -> DataFrame:
     """Accounts whose district is known, with the district name (A2)."""
-    names = F.broadcast(district.select(F.col("A1").alias("district_id"),
-                                        F.col("A2").alias("district_name")))
+    names = district.select(F.col("A1").alias("district_id"), F.col("A2").alias("district_name"))
     return account.select("account_id", "district_id").join(names, "district_id").select(
         "account_id", "district_name")
 
