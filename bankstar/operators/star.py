@@ -21,9 +21,6 @@ TRANS_COLUMNS = ["trans_id", "account_id", "date", "type", "operation", "amount"
                  "k_symbol", "bank", "account"]
 LOAN_COLUMNS = ["loan_id", "account_id", "date", "amount", "duration", "payments", "status"]
 BRIDGE_COLUMNS = ["district_id", "client_id", "disp_id", "card_id"]
-# The calendar spans less than 100 years, so it has at most this many days; it
-# is always small enough to broadcast.
-MAX_CALENDAR_DAYS = 36_525
 
 
 def distinct_rows(df: DataFrame, key: str | None = None) -> DataFrame:
@@ -33,9 +30,9 @@ def distinct_rows(df: DataFrame, key: str | None = None) -> DataFrame:
     two rows with the same transaction, loan or card id are copies of one
     another, and hashing one long is far cheaper than hashing whole rows (it
     also lets the scan skip columns nobody reads). Without it, rows equal in
-    every column are one row. Either way the plan is a hash aggregate with a
-    map-side partial step, so many copies of one row collapse before the
-    shuffle.
+    every column are one row. Either way rows are
+    aggregated partially before the shuffle, so many copies of one row collapse
+    there.
     """
     return df.dropDuplicates([key]) if key else df.dropDuplicates()
 

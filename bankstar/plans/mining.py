@@ -292,14 +292,6 @@ def forest_regressor(spark: SparkSession, source_dir: str,
     return pred.select("client_id", "year", F.col("trans_amount").cast("double"), "prediction")
 
 
-def _forecast_fit(ctx: FeatureInputs, holdout_year: int):
-    rows, past, present, future = _forecast_inputs(ctx, holdout_year)
-    coefs = models.least_squares(past, FORECAST_FEATURES, "trans_amount")
-    forest = models.forest_regressor(past, FORECAST_FEATURES, "trans_amount",
-                                     ["client_id", "year"])
-    return rows, past, present, future, coefs, forest
-
-
 _FUTURE_COLUMNS = ["client_id", "year", "lr_trans_amount", "rf_trans_amount"]
 
 

@@ -7,7 +7,6 @@ shared storage so that any executor and a restarted driver can read it.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -84,12 +83,3 @@ def fresh_work_path(spark: SparkSession, *parts: str) -> str:
 def hot_key_rows(spark: SparkSession) -> int:
     """Rows above which one join key is treated as hot and salted."""
     return int(spark.conf.get(HOT_KEY_ROWS_CONF, str(DEFAULT_HOT_KEY_ROWS)))
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path behind ``path``, or None for remote storage."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path if os.path.isabs(path) else None
