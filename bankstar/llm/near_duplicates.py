@@ -33,7 +33,7 @@ from bankstar.llm.word_hashes import shingle_sets, word_hashes
 
 SKETCH = 32
 SHORT_LIST = 16
-SIMILAR = 85
+SIMILAR = 85  # per cent of the union that two linked sets share, at least
 # An estimate from 32 values has a standard deviation of 0.063; this is 4.5 of them.
 ESTIMATE_SLACK = 0.285
 
@@ -88,28 +88,28 @@ def listed_values(classes: DataFrame) -> DataFrame:
         F.explode(F.slice("values", F.lit(1), room.cast("int"))["value"]).alias("value"))
 
 
-def sizes_allow(n: str, m: str) -> str:
-    return f"100 * least({n}, {m}) >= {SIMILAR} * greatest({n}, {m})"
+def sizes_allow(n: str, m: str, similar: int) -> str:
+    return f"100 * least({n}, {m}) >= {similar} * greatest({n}, {m})"
 
 
-def alike(both: Column, n: Column, m: Column) -> Column:
-    return 100 * both >= SIMILAR * (n + m - both)
+def alike(both: Column, n: Column, m: Column, similar: int) -> Column:
+    return 100 * both >= similar * (n + m - both)
 
 
-def estimated(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+def estimated(pairs: DataFrame, classes: DataFrame, similar: int) -> DataFrame:
     """The pairs (a, b) that the sketch of their union does not rule out."""
     sketches = classes.select("id", "sketch")
     with_both = (pairs.join(sketches.toDF("a", "sa"), "a").join(sketches.toDF("b", "sb"), "b"))
     union = F.slice(F.array_sort(F.array_union("sa", "sb")), 1, SKETCH)
     both = F.size(F.array_intersect(F.array_intersect("sa", "sb"), union))
-    return with_both.where(both / F.size(union) >= SIMILAR / 100 - ESTIMATE_SLACK).select("a", "b")
+    return with_both.where(both / F.size(union) >= similar / 100 - ESTIMATE_SLACK).select("a", "b")
 
 
 def with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(sets.toDF("a", "sa"), "a").join(sets.toDF("b", "sb"), "b")
 
 
-def around_centres(compared: DataFrame) -> DataFrame:
+def around_centres(compared: DataFrame, similar: int) -> DataFrame:
     """Pairs (a, b) of documents of a long list that may be alike without both being
     alike to its centre.
 
@@ -121,8 +121,8 @@ def around_centres(compared: DataFrame) -> DataFrame:
     both are linked to the centre. The first common one cannot stand near the end of
     either, so each document shows only the start of its ``apart``.
     """
-    c = (100 - SIMILAR) / (100 + SIMILAR)
-    reach = 1 + 100 / SIMILAR
+    c = (100 - similar) / (100 + similar)
+    reach = 1 + 100 / similar
     least = F.when(F.col("linked"), (F.size("apart") + c * (F.col("m") - F.col("n"))) / 2).otherwise(
         F.size("apart") - c * reach * F.col("n"))
     shown = F.size("apart") - F.greatest(F.ceil(least - 1e-6), F.lit(1)) + 1
@@ -132,11 +132,11 @@ def around_centres(compared: DataFrame) -> DataFrame:
     common = f"greatest(1, ceil((x.d + y.d - {c} * (x.n + y.n)) / 2 - 1e-6))"
     return rows.alias("x").join(rows.alias("y"), F.expr(
         f"""x.centre = y.centre and x.hash = y.hash and x.id < y.id and not (x.linked and y.linked)
-        and {sizes_allow('x.n', 'y.n')} and x.at <= x.d - {common} and y.at <= y.d - {common}""")) \
+        and {sizes_allow('x.n', 'y.n', similar)} and x.at <= x.d - {common} and y.at <= y.d - {common}""")) \
         .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
 
 
-def class_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
+def class_links(docs: DataFrame, classes: DataFrame, similar: int) -> DataFrame:
     """Links (a, b) between classes (id, n, sketch) of documents."""
     listed = stored(listed_values(classes), "inverted-lists")
     centre = F.max(F.struct("common", (-F.col("id")).alias("before"), "n"))
@@ -145,9 +145,9 @@ def class_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
         "value", "id", "n", "docs", (-F.col("c.before")).alias("centre"), F.col("c.n").alias("m")), "list-entries")
     short = entries.where(F.col("docs") <= SHORT_LIST)
     pairs = short.alias("x").join(short.alias("y"), F.expr(
-        f"x.value = y.value and x.id < y.id and {sizes_allow('x.n', 'y.n')}")).select(
+        f"x.value = y.value and x.id < y.id and {sizes_allow('x.n', 'y.n', similar)}")).select(
         F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
-    pairs = stored(estimated(pairs, classes), "pairs")
+    pairs = stored(estimated(pairs, classes, similar), "pairs")
     spokes = stored(entries.where((F.col("docs") > SHORT_LIST) & (F.col("id") != F.col("centre"))).select(
         F.col("centre").alias("a"), F.col("id").alias("b")).distinct(), "spokes")
     wanted = stored(pairs.union(spokes).select(F.explode(F.array("a", "b")).alias("id")).distinct(), "wanted")
@@ -157,9 +157,9 @@ def class_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     apart = F.concat(F.array_sort(F.array_except("sb", "sa")), F.array_sort(F.array_except("sa", "sb")))
     compared = stored(with_sets(spokes, sets).select(
         F.col("a").alias("centre"), F.col("b").alias("id"), n.alias("m"), m.alias("n"),
-        alike(both, n, m).alias("linked"), apart.alias("apart")), "compared")
-    candidates = pairs.union(around_centres(compared)).distinct()
-    links = with_sets(candidates, sets).where(alike(both, n, m)).select("a", "b")
+        alike(both, n, m, similar).alias("linked"), apart.alias("apart")), "compared")
+    candidates = pairs.union(around_centres(compared, similar)).distinct()
+    links = with_sets(candidates, sets).where(alike(both, n, m, similar)).select("a", "b")
     return links.union(compared.where("linked").select("centre", "id"))
 
 
@@ -189,9 +189,9 @@ def connected(links: DataFrame) -> DataFrame:
         edges = stored(hang(hang(edges, True), False), "edges")
 
 
-def find_groups(docs: DataFrame) -> DataFrame:
+def find_groups(docs: DataFrame, similar: int = SIMILAR) -> DataFrame:
     """doc_id, n_shingles and component_id, the group's smallest doc_id, of each row of ``docs``
-    (doc_id, text).
+    (doc_id, text). ``similar`` is the least similarity of a link, in per cent.
 
     Null and blank texts have no shingles and are groups of their own. Rows without a
     doc_id are left out. Rows that share a doc_id are one document with all their texts.
@@ -203,17 +203,17 @@ def find_groups(docs: DataFrame) -> DataFrame:
     classes = stored(sketches.where("n_shingles > 0").groupBy("digest").agg(first).select(
         "digest", F.col("c.doc_id").alias("id"), F.col("c.n_shingles").alias("n"), "c.sketch"), "classes")
     members = sketches.join(classes.select("digest", "id"), "digest", "left").select("doc_id", "n_shingles", "id")
-    groups = connected(class_links(docs, classes))
+    groups = connected(class_links(docs, classes, similar))
     return members.join(groups, "id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "id", "doc_id").alias("component_id"))
 
 
-def without_copies(docs: DataFrame) -> DataFrame:
+def without_copies(docs: DataFrame, similar: int = SIMILAR) -> DataFrame:
     """``docs`` with one row, that of the smallest doc_id, for each group of near duplicates.
 
     All columns stay, and so do rows without a doc_id.
     """
-    dropped = find_groups(docs).where("doc_id != component_id").select("doc_id")
+    dropped = find_groups(docs, similar).where("doc_id != component_id").select("doc_id")
     return docs.where("doc_id is not null").join(dropped, "doc_id", "left_anti").select(docs.columns) \
         .dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
 

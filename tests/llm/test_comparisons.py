@@ -24,7 +24,8 @@ def prose(rng, count, vocabulary=3_000):
     return [f"w{rng.randint(0, vocabulary)}" for _ in range(count)]
 
 
-def test_near_duplicate_groups_match_brute_force(spark):
+@pytest.mark.parametrize("similar", [80, 85])
+def test_near_duplicate_groups_match_brute_force(spark, similar):
     rng = random.Random(5)
     base = prose(rng, 120)
     texts = [" ".join(base)] * 3 + [None, "", "  ", "One two", "one TWO", "one two three"]
@@ -38,16 +39,16 @@ def test_near_duplicate_groups_match_brute_force(spark):
     ids = rng.sample(range(1_000), len(texts))
     sets = [shingles(t) for t in texts]
     group = dict(zip(ids, ids))
+    links = [(i, j) for i, a in zip(ids, sets) for j, b in zip(ids, sets)
+             if a and b and 100 * len(a & b) >= similar * len(a | b)]
     for _ in ids:
-        for i, a in zip(ids, sets):
-            for j, b in zip(ids, sets):
-                if a and b and 100 * len(a & b) >= 85 * len(a | b):
-                    group[i] = group[j] = min(group[i], group[j])
+        for i, j in links:
+            group[i] = group[j] = min(group[i], group[j])
     docs = spark.createDataFrame([*zip(ids, texts), (None, "no id")], DOCS)
-    got = near_duplicates.find_groups(docs).collect()
+    got = near_duplicates.find_groups(docs, similar).collect()
     assert {r["doc_id"]: r["component_id"] for r in got} == group
     assert {r["doc_id"]: r["n_shingles"] for r in got} == dict(zip(ids, map(len, sets)))
-    kept = near_duplicates.without_copies(docs.withColumn("id", F.lit(1))).collect()
+    kept = near_duplicates.without_copies(docs.withColumn("id", F.lit(1)), similar).collect()
     assert sorted(r["doc_id"] or -1 for r in kept) == sorted({*group.values(), -1})
     assert near_duplicates.find_groups(docs.limit(0)).count() == 0
 
@@ -68,8 +69,7 @@ def test_benchmark_items_are_found(spark):
     assert {k: v[0] for k, v in found.items()} == {(5, 0): 50, (6, 1): 0, (7, 2): 50, (7, 1): 90, (8, 3): 50}
     assert found[8, 3][1] == pytest.approx(51 / 61)
     kept = decontamination.without_items(docs.withColumn("item_id", F.lit(1)), benchmark)
-    assert sorted(r["doc_id"] or -1 for r in kept.collect()) == [-1, 0, 1, 2, 3, 4, 9, 10, 11, 12] or \
-        kept.count() == 10
+    assert {r["doc_id"] for r in kept.collect()} == {None, 0, 1, 2, 3, 4, 9, 10, 11, 12}
     assert decontamination.find_items(docs, benchmark.limit(0)).count() == 0
     assert decontamination.find_items(docs.limit(0), benchmark).count() == 0
 
