@@ -19,8 +19,8 @@ def tell_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates."""
-    return near_duplicates.without_copies(docs)
+    """Keeps one document of each group of near duplicates, linked from a similarity of 0.8."""
+    return near_duplicates.without_copies(docs, similar=80)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
