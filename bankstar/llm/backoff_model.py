@@ -28,6 +28,7 @@ from bankstar.llm.word_hashes import BASE, mixed, word_hashes
 from bankstar.session import fresh_work_path
 
 BLOCK_BYTES = 16_000_000
+BLOCKS_PER_PART = 2
 LARGEST_DISCOUNTED = 5
 HELD_OUT = 0
 START, END = np.uint64(1), np.uint64(2)
@@ -208,12 +209,14 @@ def score(docs: DataFrame, learn: Column) -> DataFrame:
     every token is unseen and has probability one.
     """
     spark = docs.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     table = f"blocks_{uuid.uuid4().hex}"
     # Bucketed, so that answers come to the blocks and texts are not moved again.
-    (blocked(docs, F.coalesce(learn, F.lit(False))).write.bucketBy(parts, "block")
+    (blocked(docs, F.coalesce(learn, F.lit(False))).write.bucketBy(buckets, "block")
      .option("compression", "zstd").option("path", fresh_work_path(spark, "llm", "text-blocks")).saveAsTable(table))
     blocks = spark.table(table)
+    # The n-gram table is cut by the corpus' size, so that no part outgrows a task's memory.
+    parts = max(buckets, blocks.select("block").distinct().count() // BLOCKS_PER_PART)
 
     def ask(rows: pa.Table) -> pa.Table:
         block, number = Block(rows), rows.column("block")[0].as_py()
