@@ -29,10 +29,11 @@ def unescape(text: Column) -> Column:
 
 
 def expand(conversations: DataFrame) -> DataFrame:
-    """Examples (conv_id, example, formatted, loss_start, loss_end) from ``conversations``
+    """Examples (conv_id, example, complete, formatted, loss_start, loss_end) from ``conversations``
     (conv_id, turn, role, text).
 
-    ``example`` is the position of the example's last turn. The loss span is in code
+    ``example`` is the position of the example's last turn, ``complete`` says whether it
+    is the conversation's last one too. The loss span is in code
     points, end exclusive, and holds the escaped reply. Turns after the last reply, or
     of a conversation without one, go into a last example with an empty loss span, so
     that no turn is lost. Turns with equal numbers, repeated rows too, are all kept,
@@ -48,11 +49,12 @@ def expand(conversations: DataFrame) -> DataFrame:
         (t["role"] == "assistant") | (i == F.size("turns") - 1), i + 1)), lambda i: i.isNotNull())
     at = F.explode(last).alias("example")
     examples = written.select("conv_id", "turns", "written", at).select(
-        "conv_id", "example", F.element_at("turns", F.col("example")).alias("reply"),
+        "conv_id", "example", (F.col("example") == F.size("turns")).alias("complete"),
+        F.element_at("turns", F.col("example")).alias("reply"),
         F.array_join(F.slice("written", F.lit(1), F.col("example")), "").alias("formatted"))
     end = F.length("formatted") - len(END)
     size = F.when(F.col("reply.role") == "assistant", F.length("reply.text")).otherwise(0)
-    return examples.select("conv_id", "example", "formatted", (end - size).alias("loss_start"),
+    return examples.select("conv_id", "example", "complete", "formatted", (end - size).alias("loss_start"),
                            end.alias("loss_end"))
 
 
@@ -73,12 +75,11 @@ def summarise(examples: DataFrame) -> DataFrame:
     """What the examples of each conversation hold, read back from their texts alone."""
     turns = F.transform(read_turns(F.col("formatted")), lambda t: F.concat(
         t["role"], F.lit("\n"), t["text"], F.lit("\n")))
-    ends = examples.groupBy("conv_id").agg(F.max("example").alias("last"))
-    rows = examples.join(ends, "conv_id").select(
+    rows = examples.select(
         "conv_id", "example", F.length("formatted").cast("long").alias("chars"),
         unescape(F.substring(F.col("formatted"), F.col("loss_start") + 1,
                              F.col("loss_end") - F.col("loss_start"))).alias("reply"),
-        F.when(F.col("example") == F.col("last"), F.struct(
+        F.when(F.col("complete"), F.struct(
             F.size(turns).cast("long").alias("n"), F.sha2(F.array_join(turns, ""), 256).alias("sha"))).alias("all"))
     trained = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("example", "reply"))),
                                        lambda r: r["reply"]), "")
