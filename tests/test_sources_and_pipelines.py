@@ -12,6 +12,7 @@ from bankstar.operators import star as star_ops
 from bankstar.plans import merge, pipelines, reports, sources, star
 from bankstar.sources.bank import MissingSourceError
 from bankstar.streaming import trans_stream
+from tests.conftest import table_dir
 from tests.edge_bank import write_edge_bank
 
 
@@ -65,6 +66,19 @@ def test_star_build_rerun_replaces_output(spark, banks, scratch_dir):
     assert dict(first)["fact_trans"] == 6 and dict(first)["dim_date"] == 428
 
 
+def test_reports_are_stored_and_read_back(spark, scratch_dir):
+    bank, out = table_dir("sf0.001"), f"{scratch_dir}/reports_{uuid.uuid4().hex[:6]}"
+    cells = pipelines.reporting_run(spark, bank, f"{out}/run").collect()
+    published = {r.dataset: r.n_rows for r in
+                 pipelines.publish_reports(spark, bank, f"{out}/published").collect()}
+    for name in pipelines.REPORTS:
+        stored = spark.read.parquet(f"{out}/run/reports/{name}")
+        n_cells = sum(r.report == name for r in cells)
+        assert stored.count() * (len(stored.columns) - 1) == n_cells > 0
+        assert spark.read.parquet(f"{out}/published/{name}").count() == published[name] == stored.count()
+    assert published["scoreboard"] > 0
+
+
 def test_merge_in_any_order_with_repeats_equals_fact(spark, banks, scratch_dir):
     bank = banks[0]
     from bankstar.plans.context import StarInputs
