@@ -1,11 +1,13 @@
 """Removal of passages that an earlier document already has, line by line.
 
-Runs of lines with at least ``ANCHOR_WORDS`` words are rare unless they were copied.
-Each such run leads from a document to the earliest one that holds it, so even a
-passage in very many documents gives one pair for each of them. The two documents'
-lines are aligned by patience diff: lines that occur once in both hold the alignment,
-and equal neighbours extend it. Aligned blocks of at least ``LEAST_WORDS`` words are
-deleted from the later document.
+A passage is a run of lines with at least ``LEAST_WORDS`` words. Every line of a passage
+lies in a shortest one: the shortest from some line on, or the shortest up to some line.
+Each shortest passage leads from a document to the earliest one that holds it, so even
+one in very many documents gives one pair for each of them. The two documents' passages
+are aligned by patience diff: passages that occur once in both hold the alignment, and
+equal neighbours extend it. What stands in another order is aligned again, until the
+documents share nothing more. The lines of aligned passages are deleted from the later
+document.
 """
 
 from __future__ import annotations
@@ -21,9 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankstar.llm.common import flat_bytes, read_table, stored, text_slices
-from bankstar.llm.word_hashes import BASE, mixed, powers, word_hashes
+from bankstar.llm.word_hashes import BASE, INVERSE, mixed, powers, word_hashes
 
-ANCHOR_WORDS = 8
 LEAST_WORDS = 20
 
 
@@ -38,29 +39,36 @@ def hashed_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return mixed(sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64), sizes, offsets - offsets[0]
 
 
-def line_table(docs: DataFrame) -> DataFrame:
-    """doc_id, the hashes and word counts of its lines, and its anchors: hashes of the
-    shortest run from each line on that has ``ANCHOR_WORDS`` words."""
+def passage_table(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """doc_id and its shortest passages in text order: their hashes, first lines, and the
+    lines after their last."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, limit=2_000_000):
             lines, words, offsets = hashed_lines(batch.column("text"))
+            count = len(lines)
             upto = np.concatenate([[0], np.cumsum(words)])
-            ends = np.searchsorted(upto, upto[:-1] + ANCHOR_WORDS)
+            at = np.arange(count)
+            first = np.concatenate([at, np.searchsorted(upto, upto[1:] - least_words, "right") - 1])
+            end = np.concatenate([np.searchsorted(upto, upto[:-1] + least_words), at + 1])
+            text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+            text = np.concatenate([text, text])
+            fits = (first >= offsets[text]) & (end <= offsets[text + 1])
+            first, end = np.divmod(np.unique(first[fits] * (count + 1) + end[fits]), count + 1)
+            # One is added so that blank lines, whose hash is 0, count too.
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(
-                lines.view(np.uint64) * powers(BASE, len(lines) + 1)[:len(lines)])])
-            fits = (ends <= np.repeat(offsets[1:], np.diff(offsets))) & (words > 0)
-            at = np.flatnonzero(fits)
-            back = powers(pow(BASE, -1, 1 << 64), len(lines) + 1)[at]
-            anchors = mixed((sums[ends[at]] - sums[at]) * back).view(np.int64)
-            starts = offsets.astype(np.int32)
+                (lines.view(np.uint64) + np.uint64(1)) * powers(BASE, count + 1)[:count])])
+            hashes = mixed((sums[end] - sums[first]) * powers(INVERSE, count + 1)[first]).view(np.int64)
+            bounds = np.searchsorted(first, offsets)
+            before = np.repeat(offsets[:-1], np.diff(bounds))
+            starts = bounds.astype(np.int32)
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id"),
-                "lines": pa.ListArray.from_arrays(starts, lines),
-                "words": pa.ListArray.from_arrays(starts, words.astype(np.int32)),
-                "anchors": pa.ListArray.from_arrays(np.searchsorted(at, offsets).astype(np.int32), anchors)})
+                "passages": pa.ListArray.from_arrays(starts, hashes),
+                "firsts": pa.ListArray.from_arrays(starts, (first - before).astype(np.int32)),
+                "ends": pa.ListArray.from_arrays(starts, (end - before).astype(np.int32))})
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, lines array<long>, words array<int>, anchors array<long>")
+        run, "doc_id long, passages array<long>, firsts array<int>, ends array<int>")
 
 
 def rising(values: list[int]) -> list[int]:
@@ -80,7 +88,7 @@ def rising(values: list[int]) -> list[int]:
 
 
 def aligned(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """Pairs of positions of equal lines that a patience diff of ``a`` and ``b`` aligns."""
+    """Pairs of positions of equal items that a patience diff of ``a`` and ``b`` aligns."""
     pairs, todo = [], [(0, len(a), 0, len(b))]
     while todo:
         i, m, j, n = todo.pop()
@@ -93,29 +101,29 @@ def aligned(a: list[int], b: list[int]) -> list[tuple[int, int]]:
         if i == m or j == n:
             continue
         in_a, in_b = Counter(a[i:m]), Counter(b[j:n])
-        places = {line: k for k, line in enumerate(a[i:m], i) if in_a[line] == 1 and in_b.get(line) == 1}
-        if not places:  # every common line is repeated: their first occurrences hold the alignment
-            places = {line: a.index(line, i, m) for line in in_a if line in in_b}
-        shared = [(places.pop(line), k) for k, line in enumerate(b[j:n], j) if line in places]
+        places = {item: k for k, item in enumerate(a[i:m], i) if in_a[item] == 1 and in_b.get(item) == 1}
+        if not places:  # every common item is repeated: their first occurrences hold the alignment
+            places = {item: a.index(item, i, m) for item in in_a if item in in_b}
+        shared = [(places.pop(item), k) for k, item in enumerate(b[j:n], j) if item in places]
         kept = [shared[k] for k in rising([x for x, _ in shared])]
-        # The next part starts with an aligned line and grows forward; the one before grows backward.
+        # The next part starts with an aligned item and grows forward; the one before grows backward.
         for (x, y), (u, v) in zip([(i, j), *kept], [*kept, (m, n)]):
             if kept:
                 todo.append((x, u, y, v))
     return sorted(pairs, key=lambda p: p[1])
 
 
-def repeated_lines(earlier: list[int], later: list[int], words: list[int], least: int) -> list[int]:
-    """Lines of ``later`` in aligned blocks that have ``least`` words or more."""
-    out, block, last = [], [], None
-    for pair in [*aligned(earlier, later), None]:
-        if last and pair and (pair[0] - last[0], pair[1] - last[1]) == (1, 1):
-            block.append(pair[1])
-        else:
-            if sum(words[k] for k in block) >= least:
-                out += block
-            block = [pair[1]] if pair else []
-        last = pair
+def repeated_lines(earlier: list[int], later: list[int], firsts: list[int], ends: list[int]) -> list[int]:
+    """Lines of the passages in ``later`` that ``earlier`` holds too, in whatever order."""
+    known, rest = set(), later
+    while pairs := aligned(earlier, rest):
+        known.update(rest[k] for _, k in pairs)
+        rest = [passage for passage in rest if passage not in known]
+    out, done = [], 0
+    for passage, first, end in zip(later, firsts, ends):
+        if passage in known:
+            out += range(max(first, done), end)
+            done = max(done, end)
     return out
 
 
@@ -126,24 +134,23 @@ def find_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     have no lines, rows without a doc_id take no part, and rows that share a doc_id are
     not compared with each other.
     """
-    lines = stored(line_table(docs.where("doc_id is not null")), "lines")
-    anchors = lines.select("doc_id", F.explode(F.array_distinct("anchors")).alias("anchor"))
-    first = anchors.groupBy("anchor").agg(F.min("doc_id").alias("earlier"), F.max("doc_id").alias("last")) \
+    own = stored(passage_table(docs.where("doc_id is not null"), least_words), "passages")
+    held = own.select("doc_id", F.explode(F.array_distinct("passages")).alias("passage"))
+    first = held.groupBy("passage").agg(F.min("doc_id").alias("earlier"), F.max("doc_id").alias("last")) \
         .where("last > earlier").drop("last")
-    pairs = stored(anchors.join(first, "anchor").where("doc_id > earlier").select("doc_id", "earlier").distinct(),
+    pairs = stored(held.join(first, "passage").where("doc_id > earlier").select("doc_id", "earlier").distinct(),
                    "overlaps")
-    own = lines.select("doc_id", "lines", "words")
     both = pairs.join(own, "doc_id").join(
-        own.select(F.col("doc_id").alias("earlier"), F.col("lines").alias("before")), "earlier")
+        own.select(F.col("doc_id").alias("earlier"), F.col("passages").alias("before")), "earlier")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            removed = [repeated_lines(a.as_py(), b.as_py(), w.as_py(), least_words) for a, b, w in zip(
-                batch.column("before"), batch.column("lines"), batch.column("words"))]
+            removed = [repeated_lines(*(column.as_py() for column in row)) for row in zip(
+                *(batch.column(name) for name in ("before", "passages", "firsts", "ends")))]
             yield pa.record_batch({"doc_id": batch.column("doc_id"),
                                    "removed": pa.array(removed, pa.list_(pa.int32()))})
 
-    return (both.select("doc_id", "lines", "words", "before").mapInArrow(run, "doc_id long, removed array<int>")
+    return (both.select("doc_id", "passages", "firsts", "ends", "before").mapInArrow(run, "doc_id long, removed array<int>")
             .where("size(removed) > 0").groupBy("doc_id")
             .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("removed")))).alias("removed")))
 

@@ -87,13 +87,31 @@ def test_repeated_passages_go_from_the_later_document(spark):
     docs = spark.createDataFrame([*rows, (20, None), (21, ""), (None, rows[0][1])], DOCS)
     got = {r["doc_id"]: r for r in line_dedup.without_repeats(docs).collect()}
     assert got[7]["text"].split("\n") == [texts[7][3], "own end"]
-    assert got[10]["removed_lines"] >= 4
+    assert got[10]["removed_lines"] == 8
     assert {k for k, r in got.items() if r["removed_lines"]} == {7, 10}
     assert all(got[k]["text"] == "\n".join(texts[k]) for k in (1, 3, 8, 9))
     assert got[20]["text"] is None and len(got) == len(rows) + 3
     assert line_dedup.without_repeats(docs.limit(0)).count() == 0
 
 
+def test_every_repeated_passage_is_found(spark):
+    rng = random.Random(10)
+    pool = [" ".join(prose(rng, n)) for n in (0, 1, 3, 6, 9, 9, 12, 15, 15, 25)]
+    a, b, c, d = (" ".join(prose(rng, 15)) for _ in range(4))
+    texts = [[a], [b], [c], [d], [a, b, c, d], [a, b, c, d], [c, d, a, b]]
+    texts += [rng.choices(pool, k=rng.randint(1, 12)) for _ in range(60)]
+    runs, want = set(), {}  # all runs of lines of the documents so far
+    for doc, lines in enumerate(texts):
+        own = [(i, j) for i in range(len(lines)) for j in range(i + 1, len(lines) + 1)
+               if sum(len(x.split()) for x in lines[i:j]) >= 20]
+        want[doc] = sorted({k for i, j in own if tuple(lines[i:j]) in runs for k in range(i, j)})
+        runs |= {tuple(lines[i:j]) for i, j in own}
+    docs = spark.createDataFrame([(i, "\n".join(x)) for i, x in enumerate(texts)], DOCS)
+    got = {r["doc_id"]: r["removed"] for r in line_dedup.find_repeats(docs).collect()}
+    assert got == {doc: lines for doc, lines in want.items() if lines}
+    assert got[5] == got[6] == [0, 1, 2, 3]
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(8)
     x = rng.normal(size=(3_000, 24))
