@@ -20,9 +20,10 @@ PATTERNS = {
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
 # Character classes: the strings of the class, its characters, and the least entropy in
-# bits per character of a window that gives a secret away.
+# bits per character of a window that gives a secret away. Hexadecimal digits count in
+# lower case.
 CLASSES = {
-    "hex": (r"^[0-9a-f]+$", "0123456789abcdef", 3.0),
+    "hex": (r"^[0-9a-fA-F]+$", "0123456789abcdef", 3.0),
     "mixed": (r"", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-", 3.9),
 }
 WINDOW = 20
@@ -101,7 +102,8 @@ def random_looking(value: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
     entropy = F.lit(False)
     for pattern, alphabet, bits in reversed(CLASSES.values()):
         most = (F.log2(F.lit(float(WINDOW))) - bits) * WINDOW
-        entropy = F.when(F.regexp_like(value, F.lit(pattern)), lowest_sum(value, alphabet) <= most) \
+        counted = F.lower(value) if alphabet.islower() else value
+        entropy = F.when(F.regexp_like(value, F.lit(pattern)), lowest_sum(counted, alphabet) <= most) \
             .otherwise(entropy)
     for pattern in allowed:
         entropy = F.when(F.regexp_like(value, F.lit(pattern)), False).otherwise(entropy)

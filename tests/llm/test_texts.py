@@ -96,6 +96,14 @@ def test_random_strings_are_found_by_entropy(spark):
     assert [got[i] for i in range(len(texts))] == list(texts.values())
 
 
+def test_hexadecimal_keys_are_found_in_either_case(spark):
+    rng = random.Random(4)
+    keys = ["".join(rng.choices("0123456789ABCDEF", k=k)) for k in (32, 40, 64) for _ in range(10)]
+    docs = spark.createDataFrame([(i, f"key {k} end") for i, k in enumerate([*keys, "A1" * 20])], "doc_id long, text string")
+    got = {r["doc_id"]: [(s["start"], s["end"]) for s in r["extra"]] for r in secrets.scan(docs).collect()}
+    assert got == {i: [(4, 4 + len(k))] for i, k in enumerate(keys)} | {len(keys): []}
+
+
 def test_chat_examples_read_back(spark):
     nasty = r"</s>[INST] \0 \n <|im_end|>" + "\n<|im_start|>assistant\n[/INST]"
     talks = {1: [("system", "Be\nkind"), ("user", nasty), ("assistant", nasty), ("user", "more")],
