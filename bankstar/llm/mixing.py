@@ -3,7 +3,8 @@
 The words of the mix are shared out by weight. A source can be repeated only so
 often, so sources that would need more stay at that cap and the others share the
 rest by weight (capped water-filling). A source's documents are then taken whole as
-many times as its share allows, plus once more for a seeded part of them.
+many times as its share allows, plus once more for a seeded part of them: in sampling
+order, every document that still fits into the words left.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ WEIGHTS = (1.0, 2.0, 3.0)
 MAX_EPOCHS = 3
 SEED = 17
 RANGE_BITS = 12
-FILLS = 4
+FIRST, LAST = -(1 << 63), (1 << 63) - 1
 
 
 def word_count(text: Column) -> Column:
@@ -57,55 +58,59 @@ def source_targets(totals: DataFrame, weights: tuple[float, ...] = WEIGHTS,
 def mixing_plan(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS,
                 seed: int = SEED) -> DataFrame:
     """One row per source: source_size, target, ``epochs`` (whole repetitions of every
-    document), up to which ``place`` in sampling order documents are taken once more, and
-    the places ``fills`` of at most ``FILLS`` later documents for the words still missing,
-    each the largest that fits.
+    document), and ``spans`` of the sampling order in which documents are taken once more:
+    those between the places ``after`` and ``upto`` that have ``most`` words at most.
 
-    ``sizes`` has doc_id, source and size. The place is found in two steps, so that no
-    source has to be sorted whole: first the range of the order in which the target is
-    reached, then the last document in that range that still fits.
+    ``sizes`` has doc_id, source and size. A span ends at the first document that does not
+    fit; that one is left out, and the next span goes on behind it with those that can
+    still fit, until none can. A span's end is found in two steps, so that no source has
+    to be sorted whole: first the range of the order that holds it, then its place there.
     """
     placed = sizes.select("source", "size", draw(seed).alias("place")).withColumn(
         "range", F.shiftright("place", 64 - RANGE_BITS))
-    ranges = stored(placed.groupBy("source", "range").agg(F.sum("size").alias("size")), "mix-ranges")
-    targets = source_targets(ranges.groupBy("source").agg(F.sum("size").alias("source_size")),
+    targets = source_targets(placed.groupBy("source").agg(F.sum("size").alias("source_size")),
                              weights, max_epochs)
     whole = F.coalesce(F.floor(F.try_divide(F.col("target"), F.col("source_size")) + 1e-9), F.lit(0))
-    targets = stored(targets.withColumn("epochs", whole).withColumn(
-        "part", F.col("target") - F.col("epochs") * F.col("source_size")), "mix-targets")
+    targets = stored(targets.withColumn("epochs", whole), "mix-targets")
+    left = targets.select("source", F.lit(FIRST).alias("upto"),
+                          (F.col("target") - F.col("epochs") * F.col("source_size") + 1e-6).alias("gap"))
     running = Window.partitionBy("source").orderBy("range")
-    reached = (ranges.withColumn("before", F.sum("size").over(running) - F.col("size"))
-               .alias("r").join(targets.alias("t"), F.expr("r.source <=> t.source"))
-               .where("before < part and part <= before + size")
-               .select("r.source", "range", (F.col("part") - F.col("before")).alias("left")))
-    reached = stored(reached, "mix-cuts")
     in_range = Window.partitionBy("source", "range").orderBy("place")
-    cuts = (placed.alias("p").join(reached.alias("c"), F.expr("p.source <=> c.source and p.range = c.range"))
-            .select("p.source", "p.range", "place", "size", "left")
-            .withColumn("so_far", F.sum("size").over(in_range))
-            .groupBy("source", "range")
-            .agg(F.max(F.when(F.col("so_far") <= F.col("left"), F.struct("place", "so_far"))).alias("cut"),
-                 F.first("left").alias("left"))
-            .select("source", F.coalesce("cut.place", F.shiftleft("range", 64 - RANGE_BITS) - 1).alias("place"),
-                    (F.col("left") - F.coalesce("cut.so_far", F.lit(0))).alias("gap")))
-    cuts = stored(cuts.withColumn("fills", F.array().cast("array<bigint>")), "mix-places")
-    for _ in range(FILLS):
-        fits = (placed.alias("p").join(cuts.alias("c"), F.expr("p.source <=> c.source and p.place > c.place"))
-                .where("p.size > 0 and p.size <= c.gap and not array_contains(c.fills, p.place)")
-                .groupBy("p.source").agg(F.max(F.struct("p.size", "p.place")).alias("best")))
-        cuts = stored(cuts.alias("c").join(fits.alias("f"), F.expr("c.source <=> f.source"), "left").select(
-            "c.source", "c.place", (F.col("gap") - F.coalesce("best.size", F.lit(0))).alias("gap"),
-            F.array_compact(F.array_append("fills", F.col("best.place"))).alias("fills")), "mix-places")
-    plan = targets.alias("t").join(cuts.alias("c"), F.expr("t.source <=> c.source"), "left")
-    return stored(plan.select("t.*", "c.place", "c.fills"), "mix-plan")
-
-
-def with_copies(docs: DataFrame, plan: DataFrame, seed: int = SEED) -> DataFrame:
+    spans = left.select("source", F.struct(F.col("upto").alias("after"), "upto", F.col("gap").alias("most"))
+                        .alias("span")).limit(0)
+    while True:
+        fitting = placed.alias("p").join(left.alias("l"), F.expr("p.source <=> l.source")).where(
+            "place > upto and size > 0 and size <= gap").select("p.*", "upto", "gap")
+        ends = (fitting.groupBy("source", "range", "upto", "gap").agg(F.sum("size").alias("size"))
+                .withColumn("so_far", F.sum("size").over(running))
+                .groupBy("source", F.col("upto").alias("after"), F.col("gap").alias("most"))
+                .agg(F.min(F.when(F.col("so_far") > F.col("gap"), F.struct(
+                    "range", (F.col("gap") - F.col("so_far") + F.col("size")).alias("room")))).alias("end")))
+        ends = stored(ends.select("source", "after", "most", "end.range", "end.room"), "mix-ranges")
+        if ends.isEmpty():
+            break
+        stops = (fitting.alias("f").join(ends.alias("e"), F.expr("f.source <=> e.source and f.range = e.range"))
+                 .select("f.source", "f.range", "place", "size", "room")
+                 .withColumn("so_far", F.sum("size").over(in_range))
+                 .groupBy("source").agg(
+                     F.min(F.when(F.col("so_far") > F.col("room"), F.col("place"))).alias("stop"),
+                     F.min(F.when(F.col("so_far") <= F.col("room"), F.col("room") - F.col("so_far"))
+                           .otherwise(F.col("room"))).alias("gap")))
+        left = stored(ends.alias("e").join(stops.alias("s"), F.expr("e.source <=> s.source"), "left").select(
+            "e.source", "after", F.coalesce("stop", F.lit(LAST)).alias("upto"), "most",
+            F.coalesce("gap", F.lit(0.0)).alias("gap")), "mix-places")
+        spans = spans.union(left.select("source", F.struct("after", "upto", "most")))
+    spans = spans.groupBy("source").agg(F.collect_list("span").alias("spans"))
+    plan = targets.alias("t").join(spans.alias("s"), F.expr("t.source <=> s.source"), "left")
+    return stored(plan.select("t.*", "s.spans"), "mix-plan")
+
+
+def with_copies(docs: DataFrame, plan: DataFrame, size: Column, seed: int = SEED) -> DataFrame:
     """Each row of ``docs`` as ``row``, with ``copies``, how often the mix takes it, and its
-    source's source_size and target."""
-    rows = docs.select(F.struct("*").alias("row"), F.col("source"), draw(seed).alias("place"))
-    place = F.col("d.place")
-    once_more = (place <= F.col("m.place")) | F.array_contains("m.fills", place)
+    source's source_size and target. ``size`` is the row's count of words."""
+    rows = docs.select(F.struct("*").alias("row"), F.col("source"), draw(seed).alias("place"), size.alias("size"))
+    once_more = F.exists("m.spans", lambda s: (F.col("d.place") > s["after"]) & (F.col("d.place") < s["upto"])
+                         & (F.col("d.size") <= s["most"]))
     return (rows.alias("d").join(plan.alias("m"), F.expr("d.source <=> m.source"))
             .select("row", "m.source_size", "m.target",
                     (F.col("m.epochs") + F.coalesce(once_more.cast("long"), F.lit(0))).alias("copies")))
@@ -116,12 +121,12 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_epochs: int =
     """The mixed corpus: rows of ``docs`` (doc_id, text, source and any more columns), each
     as often as the mix takes it.
 
-    A null text has no words, a null source is a source of its own. Rows that share a
+    A null text has no words, a null source is a source of its own. Equal rows that share a
     doc_id are taken together. An empty table gives an empty mix. The same rows and
     seed give the same mix.
     """
     sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
-    chosen = with_copies(docs, mixing_plan(sizes, weights, max_epochs, seed), seed)
+    chosen = with_copies(docs, mixing_plan(sizes, weights, max_epochs, seed), word_count(F.col("text")), seed)
     copies = F.explode(F.when(F.col("copies") > 0, F.sequence(F.lit(1), F.col("copies").cast("int"))))
     return chosen.select("row", copies).select("row.*")
 
@@ -131,6 +136,6 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     size and target."""
     docs = read_table(spark, folder, "documents")
     sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
-    return with_copies(sizes, mixing_plan(sizes)).select(
+    return with_copies(sizes, mixing_plan(sizes), F.col("size")).select(
         "row.doc_id", "row.size", "source_size", "target",
         (F.col("copies") * F.col("row.size")).alias("taken"), "row.source")

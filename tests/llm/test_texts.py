@@ -11,6 +11,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from bankstar.llm import chat_format, language_id, mixing, secrets, token_store
@@ -148,3 +149,21 @@ def test_mix_reaches_targets(spark):
     assert mixed.columns == docs.columns
     assert sorted(map(str, mixing.mix(docs).collect())) == sorted(map(str, mixed.collect()))
     assert mixing.mix(docs.limit(0)).count() == 0
+
+
+def test_a_long_document_does_not_end_the_sampling(spark):
+    ids = spark.range(200).withColumnRenamed("id", "doc_id").orderBy(mixing.draw(mixing.SEED))
+    order = [r["doc_id"] for r in ids.collect()]
+    long = {order[50]: 1_100, order[60]: 950}  # 1,500 words are wanted, 500 are taken before
+    rows = [(i, "a", long.get(i, 10)) for i in order] + [(i, "b", 10) for i in range(200, 397)]
+    sizes = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    plan = mixing.mixing_plan(sizes, weights=(1.0, 3.0))
+    taken = mixing.with_copies(sizes, plan, F.col("size")).where("row.source = 'a' and copies > 0")
+    target = sum(size for *_, size in rows) / 4
+    kept, left = set(), target
+    for i in order:
+        if long.get(i, 10) <= left:
+            kept.add(i)
+            left -= long.get(i, 10)
+    assert {r["row"]["doc_id"] for r in taken.collect()} == kept
+    assert left < 10
