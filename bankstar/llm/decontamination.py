@@ -6,8 +6,8 @@ than that, at least one block agrees. The similarity of the five-word shingles,
 weighted by how often it occurs, then decides.
 
 Fingerprints are only made where an item can be. A window as similar as asked for
-lacks few of the item's shingles, so it holds at least one of any larger number of
-them. These anchors, spread over the item, give the windows' places.
+lacks few of the item's shingles, in whatever order it has them. So every window is
+taken that holds enough shingles of items of its length.
 """
 
 from __future__ import annotations
@@ -60,17 +60,35 @@ def item_shingles(items: DataFrame) -> DataFrame:
             .where("size(shingles) > 0"))
 
 
-def anchored_windows(docs: DataFrame, items: DataFrame, similarity: float) -> DataFrame:
-    """Where items may stand: doc_id and ``places`` (start, n_words; in words)."""
-    missing = F.floor(F.size("shingles") * F.lit((1 - similarity) / (1 + similarity)) + 1e-9)
-    apart = F.greatest(F.floor(F.size("shingles") / (missing + 1)), F.lit(1))
-    anchors = stored(
-        items.select("n_words", apart.alias("apart"), F.posexplode("shingles").alias("at", "shingle"))
-        .where("at % apart = 0").select("shingle", "at", "n_words").distinct(), "item-anchors")
-    hits = docs.select("doc_id", F.posexplode(shingle_hashes(F.col("text"), SHINGLE)).alias("pos", "shingle"))
-    place = F.struct(F.greatest(F.col("pos") - F.col("at"), F.lit(0)).alias("start"), "n_words")
-    return (hits.join(anchors, "shingle").groupBy("doc_id")
-            .agg(F.collect_set(place).alias("places")))
+def likely_windows(docs: DataFrame, items: DataFrame, similarity: float) -> DataFrame:
+    """Where items may stand: doc_id and ``places`` (start, n_words; in words).
+
+    A window and an item with a and b shingles are as similar as asked for only if they
+    share similarity / (1 + similarity) * (a + b) of them. At a text's end, windows may be
+    shorter than the item.
+    """
+    known = stored(items.select("n_words", F.explode("shingles").alias("shingle")).distinct(), "item-shingles")
+    hits = (docs.select("doc_id", bound(shingle_hashes(F.col("text"), SHINGLE), lambda s: F.struct(
+                F.size(s).alias("length"), s.alias("shingles"))).alias("d"))
+            .select("doc_id", "d.length", F.posexplode("d.shingles").alias("pos", "shingle"))
+            .join(known, "shingle").groupBy("doc_id", "length", "n_words")
+            .agg(F.array_sort(F.collect_set("pos")).alias("hits")))
+    width = F.col("n_words") - SHINGLE + 1
+
+    def starts(least: Column) -> Column:
+        """Starts of the windows with ``least`` hits: from each hit back to where the window
+        still reaches the last of so many."""
+        runs = F.transform(F.slice("hits", 1, F.greatest(F.size("hits") - least + 1, F.lit(0))), lambda hit, k: F.struct(
+            F.greatest(F.get("hits", k + least - 1) - width + 1, F.lit(0)).alias("low"), hit.alias("high")))
+        return F.flatten(F.transform(F.filter(runs, lambda r: r["low"] <= r["high"]),
+                                     lambda r: F.sequence(r["low"], r["high"])))
+
+    whole = F.ceil(width * F.lit(2 * similarity / (1 + similarity)) - 1e-9).cast("int")
+    short = F.ceil(width * F.lit(similarity) - 1e-9).cast("int")
+    found = F.array_union(starts(whole), F.filter(starts(short), lambda s: s > F.col("length") - width))
+    places = F.transform(found, lambda s: F.struct(s.alias("start"), F.col("n_words").alias("n_words")))
+    return (hits.select("doc_id", F.explode(places).alias("place")).groupBy("doc_id")
+            .agg(F.collect_set("place").alias("places")))
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY,
@@ -85,7 +103,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
     """
     docs = docs.select("doc_id", "text")
     items = stored(item_shingles(benchmark), "items")
-    places = stored(anchored_windows(docs.where("doc_id is not null"), items, similarity), "item-windows")
+    places = stored(likely_windows(docs.where("doc_id is not null"), items, similarity), "item-windows")
     words = docs.join(places, "doc_id").select("doc_id", F.explode("places").alias("place"), "text")
     window = bound(words_of(F.col("text")), lambda w: F.array_join(
         F.slice(w, F.col("place.start") + 1, F.col("place.n_words")), " "))

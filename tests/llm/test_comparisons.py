@@ -74,6 +74,20 @@ def test_benchmark_items_are_found(spark):
     assert decontamination.find_items(docs.limit(0), benchmark).count() == 0
 
 
+def test_benchmark_items_with_moved_parts_are_found(spark):
+    rng = random.Random(11)
+    items = [prose(rng, n) for n in (50, 100, 40)]
+    around = prose(rng, 30)
+    texts = [around + item[len(item) // 2:] + item[:len(item) // 2] + around for item in items[:2]]
+    texts.append(around + items[2][:35])  # the text ends within the item
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], DOCS)
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): (r["start"], r["similarity"]) for r in
+             decontamination.find_items(docs, benchmark).collect()}
+    assert found == {(0, 0): (30, pytest.approx(42 / 50)), (1, 1): (30, pytest.approx(92 / 100)),
+                     (2, 2): (30, pytest.approx(31 / 36))}
+
+
 def test_repeated_passages_go_from_the_later_document(spark):
     rng = random.Random(7)
 
