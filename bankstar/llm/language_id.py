@@ -22,6 +22,12 @@ from bankstar.llm.common import flat_bytes, id_remainder, read_table, text_slice
 UNKNOWN = "und"
 SAMPLE_TEXTS = 1_500
 HELD_OUT = 2
+# A text is in none of the learned languages if it takes FOREIGN times the bits per byte of
+# the nearest one's own texts, and at least FOREIGN_BITS. Of the bits above that,
+# SHORT_BITS are allowed, because a few words prove nothing.
+FOREIGN = 2.0
+FOREIGN_BITS = 4.0
+SHORT_BITS = 64
 
 
 def sample_labelled(labelled: DataFrame, per_language: int = SAMPLE_TEXTS) -> DataFrame:
@@ -75,6 +81,7 @@ class PpmModel:
         members[0] = max(1, 230 - len(known))
         self.size = size
         self.bits = np.zeros((size ** 3, len(self.languages)), np.float32)
+        self.usual = np.zeros(len(self.languages))  # bits per byte of each language's own texts
         for k, language in enumerate(self.languages):
             s = self.symbols[streams.pop(language)]
             three = np.bincount((s[:-2] * size + s[1:-1]) * size + s[2:], minlength=size ** 3)
@@ -83,6 +90,7 @@ class PpmModel:
             p = step_down(two.sum(0), np.full(size, 1 / members.sum()), members)
             p = step_down(two, p, members)
             self.bits[:, k] = -np.log2(step_down(three, p, members)).ravel()
+            self.usual[k] = np.dot(three.ravel(), self.bits[:, k]) / max(three.sum(), 1)
 
     def code_lengths(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Bits of each text under each language; every text starts after two spaces."""
@@ -114,11 +122,15 @@ def learn(labelled: DataFrame, per_language: int = SAMPLE_TEXTS) -> PpmModel:
     return PpmModel(samples)
 
 
+def with_letters(texts: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+
+
 def best(model: PpmModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Per text: whether its language can be told, the language with the shortest code
     length, that language's share, and its bits per byte."""
     data, offsets = flat_bytes(texts)
-    told = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+    told = with_letters(texts)
     bits = model.code_lengths(data, offsets)
     if not model.languages:
         nothing = np.zeros(len(texts))
@@ -129,6 +141,18 @@ def best(model: PpmModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.n
     return told, language, share, least / np.maximum(np.diff(offsets), 1)
 
 
+def in_learned_language(model: PpmModel, texts: pa.Array) -> np.ndarray:
+    """Whether each text has letters and a code length that a learned language explains.
+
+    Where no language was learned, letters are enough.
+    """
+    if not model.languages:
+        return with_letters(texts)
+    told, language, _, bits = best(model, texts)
+    above = bits - np.maximum(FOREIGN * model.usual[language], FOREIGN_BITS)
+    return told & (above * pc.binary_length(texts).to_numpy(zero_copy_only=False) <= SHORT_BITS)
+
+
 def predict(docs: DataFrame, model: PpmModel) -> DataFrame:
     """doc_id, lang_pred, score and bits_per_byte of each row of ``docs`` (doc_id, text).
 
@@ -153,14 +177,16 @@ def predict(docs: DataFrame, model: PpmModel) -> DataFrame:
 
 
 def with_language(docs: DataFrame, model: PpmModel) -> DataFrame:
-    """The rows of ``docs`` whose language can be told; all columns stay."""
+    """The rows of ``docs`` in a learned language, or with any letter where none was learned;
+    all columns stay."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            told = [best(shared.value, part.column("text"))[0] for part in text_slices([batch], limit=1_000_000)]
-            if told:
-                yield batch.filter(pa.array(np.concatenate(told)))
+            kept = [in_learned_language(shared.value, part.column("text"))
+                    for part in text_slices([batch], limit=1_000_000)]
+            if kept:
+                yield batch.filter(pa.array(np.concatenate(kept)))
 
     return docs.mapInArrow(run, docs.schema)
 

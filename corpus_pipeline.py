@@ -14,7 +14,7 @@ from bankstar.llm.common import read_table, stored
 
 
 def tell_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Rejects documents without text or letters, whose language cannot be told."""
+    """Rejects documents without letters and those in none of the labelled languages."""
     return language_id.with_language(docs, language_id.learn(docs))
 
 

@@ -32,8 +32,11 @@ def test_language_of_held_out_texts(spark):
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 34 !"), (None, "the house"), (3, "x" * 50_000)],
                                 "doc_id long, text string")
     assert [r["lang_pred"] == "und" for r in language_id.predict(odd, model).collect()] == [True] * 3 + [False] * 2
-    assert language_id.with_language(odd, model).count() == 2
+    assert [r["text"] for r in language_id.with_language(odd, model).collect()] == ["the house"]
+    foreign = spark.createDataFrame([(1, "kissa istuu pöydällä ja juo maitoa " * 9)], "doc_id long, text string")
+    assert language_id.with_language(docs.select("doc_id", "text").union(foreign), model).count() == len(rows)
     untaught = language_id.learn(docs.limit(0))
+    assert language_id.with_language(odd, untaught).count() == 2
     assert {r["lang_pred"] for r in language_id.predict(docs, untaught).collect()} == {"und"}
 
 
