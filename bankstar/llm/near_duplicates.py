@@ -14,8 +14,8 @@ classes are compared:
 A list of more than ``SHORT_LIST`` documents, such as that of a large group of near
 copies, is not paired off. All its documents are compared with one of them, the
 centre. Two documents whose link does not follow from that must share some of what
-sets them apart from the centre, and are found by it (``around_centres``). So long lists
-lose no link either. Links join classes to components.
+sets them apart from the centre, and are found by the rarest of it (``around_centres``).
+So long lists lose no link either. Links join classes to components.
 """
 
 from __future__ import annotations
@@ -42,6 +42,10 @@ def sets_of(batch: pa.RecordBatch) -> list[np.ndarray]:
     return shingle_sets(*word_hashes(*flat_bytes(batch.column("text"))))
 
 
+def digest_of(shingles: np.ndarray) -> bytes:
+    return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
+
+
 def lists(values: list[np.ndarray]) -> pa.Array:
     offsets = np.cumsum([0, *map(len, values)]).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int64), *values]))
@@ -54,7 +58,7 @@ def sketch(docs: DataFrame) -> DataFrame:
             sets = sets_of(batch)
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id"), "n_shingles": pa.array(map(len, sets), pa.int64()),
-                "digest": pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
+                "digest": pa.array(map(digest_of, sets), pa.binary()),
                 "sketch": lists([s[:SKETCH] for s in sets])})
 
     return docs.select("doc_id", "text").mapInArrow(
@@ -62,12 +66,15 @@ def sketch(docs: DataFrame) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """id and shingles of the documents whose ids ``wanted`` (id) lists."""
+    """id and shingles of the classes in ``wanted`` (id, doc_id, digest), once for each row of
+    ``docs`` that has the doc_id and the digest."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, limit=2_000_000):
-            yield pa.record_batch({"id": batch.column("id"), "shingles": lists(sets_of(batch))})
+            sets = sets_of(batch)
+            same = np.flatnonzero([digest_of(s) == d for s, d in zip(sets, batch.column("digest").to_pylist())])
+            yield pa.record_batch({"id": batch.column("id").take(pa.array(same)), "shingles": lists([sets[i] for i in same])})
 
-    return (docs.join(wanted, docs["doc_id"] == wanted["id"]).select("id", "text")
+    return (docs.join(wanted, "doc_id").select("id", "digest", "text")
             .mapInArrow(run, "id long, shingles array<long>"))
 
 
@@ -109,35 +116,69 @@ def with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(sets.toDF("a", "sa"), "a").join(sets.toDF("b", "sb"), "b")
 
 
-def around_centres(compared: DataFrame, similar: int) -> DataFrame:
-    """Pairs (a, b) of documents of a long list that may be alike without both being
-    alike to its centre.
+def linked_pairs(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
+    """The pairs (a, b) whose full sets are alike."""
+    both = F.size(F.array_intersect("sa", "sb"))
+    return with_sets(pairs, sets).where(alike(both, F.size("sa"), F.size("sb"), similar)).select("a", "b")
+
+
+def shown_hashes(compared: DataFrame, similar: int) -> DataFrame:
+    """The start of what sets each document apart from its centre, one row for each hash.
 
-    ``compared`` has centre, id, the sizes m and n of their sets, ``linked``, and
-    ``apart``, what only one of the two sets holds, in an order that all documents of
-    the centre share. If documents x and y are alike, their sets differ in at most
-    c * (n_x + n_y) hashes with c = (1 - s) / (1 + s). So ``apart`` of x and of y have at
-    least (|x| + |y| - c * (n_x + n_y)) / 2 hashes in common; where this is not above 0,
-    both are linked to the centre. The first common one cannot stand near the end of
-    either, so each document shows only the start of its ``apart``.
+    ``compared`` has centre, id, the sizes m and n of their sets, ``linked``, and ``apart``,
+    what only one of the two sets holds. Returns centre, id, n, linked, the size d of
+    ``apart``, hash, and ``at``, its place.
+
+    If documents x and y are alike, their sets differ in at most c * (n_x + n_y) hashes with
+    c = (1 - s) / (1 + s). So ``apart`` of x and of y have at least
+    (|x| + |y| - c * (n_x + n_y)) / 2 hashes in common; where this is not above 0, both are
+    linked to the centre. In an order that all documents of a centre share, the first common
+    one cannot stand near the end of either. The order is from rare to frequent ones, which
+    keeps lists short; hashes of a single document come first and are not shown.
     """
     c = (100 - similar) / (100 + similar)
     reach = 1 + 100 / similar
     least = F.when(F.col("linked"), (F.size("apart") + c * (F.col("m") - F.col("n"))) / 2).otherwise(
         F.size("apart") - c * reach * F.col("n"))
     shown = F.size("apart") - F.greatest(F.ceil(least - 1e-6), F.lit(1)) + 1
-    rows = stored(compared.where(shown > 0).select(
-        "centre", "id", "n", "linked", F.size("apart").alias("d"),
-        F.posexplode(F.slice("apart", F.lit(1), shown.cast("int"))).alias("at", "hash")), "apart")
+    keys = ["centre", "id", "n", "linked", "d", "shown"]
+    rows = compared.select("centre", "id", "n", "linked", F.size("apart").alias("d"), shown.cast("int").alias("shown"),
+                           "apart").where("shown > 0").select(*keys, F.explode("apart").alias("hash"))
+    shared = rows.groupBy("centre", "hash").agg(F.count("*").alias("docs")).where("docs > 1")
+    order = rows.join(shared, ["centre", "hash"]).groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.struct("docs", "hash"))).alias("order"))
+    alone = F.col("d") - F.size("order")
+    return order.where(F.col("shown") > alone).select(
+        "centre", "id", "n", "linked", "d", alone.alias("alone"),
+        F.posexplode(F.slice("order", F.lit(1), F.col("shown") - alone)).alias("at", "o")).select(
+        "centre", "id", "n", "linked", "d", (F.col("alone") + F.col("at")).alias("at"), "o.hash")
+
+
+def around_centres(compared: DataFrame, sets: DataFrame, similar: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b) that may be alike without both being linked to their centre, and links.
+
+    Documents that show the same hash are paired. Where they are many, all are first
+    compared with one of them, the head, and those linked to it are not paired with each other.
+    """
+    shown = stored(shown_hashes(compared, similar), "apart")
+    found = shown.groupBy("centre", "hash").agg(
+        F.count("*").alias("docs"), F.min(F.struct("linked", "id")).alias("first")).where("docs > 1 and not first.linked")
+    rows = stored(shown.join(found.select(
+        "centre", "hash", F.when(F.col("docs") > SHORT_LIST, F.col("first.id")).alias("head")), ["centre", "hash"]), "apart-lists")
+    spokes = rows.where("id != head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
+    links = stored(linked_pairs(spokes, sets, similar), "head-links")
+    rows = stored(rows.join(links.toDF("head", "id").withColumn("near", F.lit(True)), ["head", "id"], "left").withColumn(
+        "near", F.coalesce("near", F.col("id") == F.col("head"), F.lit(False))), "apart-rows")
+    c = (100 - similar) / (100 + similar)
     common = f"greatest(1, ceil((x.d + y.d - {c} * (x.n + y.n)) / 2 - 1e-6))"
-    return rows.alias("x").join(rows.alias("y"), F.expr(
-        f"""x.centre = y.centre and x.hash = y.hash and x.id < y.id and not (x.linked and y.linked)
-        and {sizes_allow('x.n', 'y.n', similar)} and x.at <= x.d - {common} and y.at <= y.d - {common}""")) \
-        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+    pairs = rows.where("not near").alias("x").join(rows.alias("y"), F.expr(
+        f"""x.centre = y.centre and x.hash = y.hash and (x.id < y.id or y.near) and not (x.linked and y.linked)
+        and {sizes_allow('x.n', 'y.n', similar)} and x.at <= x.d - {common} and y.at <= y.d - {common}"""))
+    return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct(), links
 
 
 def class_links(docs: DataFrame, classes: DataFrame, similar: int) -> DataFrame:
-    """Links (a, b) between classes (id, n, sketch) of documents."""
+    """Links (a, b) between classes (id, doc_id, digest, n, sketch) of documents."""
     listed = stored(listed_values(classes), "inverted-lists")
     centre = F.max(F.struct("common", (-F.col("id")).alias("before"), "n"))
     heads = listed.groupBy("value").agg(F.count("*").alias("docs"), centre.alias("c")).where("docs > 1")
@@ -150,17 +191,18 @@ def class_links(docs: DataFrame, classes: DataFrame, similar: int) -> DataFrame:
     pairs = stored(estimated(pairs, classes, similar), "pairs")
     spokes = stored(entries.where((F.col("docs") > SHORT_LIST) & (F.col("id") != F.col("centre"))).select(
         F.col("centre").alias("a"), F.col("id").alias("b")).distinct(), "spokes")
-    wanted = stored(pairs.union(spokes).select(F.explode(F.array("a", "b")).alias("id")).distinct(), "wanted")
+    ids = pairs.union(spokes).select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    wanted = stored(classes.join(ids, "id").select("id", "doc_id", "digest"), "wanted")
     sets = stored(full_sets(docs, wanted).dropDuplicates(["id"]), "sets", "none")
 
     both, n, m = F.size(F.array_intersect("sa", "sb")), F.size("sa"), F.size("sb")
-    apart = F.concat(F.array_sort(F.array_except("sb", "sa")), F.array_sort(F.array_except("sa", "sb")))
+    apart = F.concat(F.array_except("sb", "sa"), F.array_except("sa", "sb"))
     compared = stored(with_sets(spokes, sets).select(
         F.col("a").alias("centre"), F.col("b").alias("id"), n.alias("m"), m.alias("n"),
         alike(both, n, m, similar).alias("linked"), apart.alias("apart")), "compared")
-    candidates = pairs.union(around_centres(compared, similar)).distinct()
-    links = with_sets(candidates, sets).where(alike(both, n, m, similar)).select("a", "b")
-    return links.union(compared.where("linked").select("centre", "id"))
+    around, links = around_centres(compared, sets, similar)
+    return (linked_pairs(pairs.union(around).distinct(), sets, similar).union(links)
+            .union(compared.where("linked").select("centre", "id")))
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -189,33 +231,49 @@ def connected(links: DataFrame) -> DataFrame:
         edges = stored(hang(hang(edges, True), False), "edges")
 
 
+def links_by_id(sketches: DataFrame, classes: DataFrame) -> DataFrame:
+    """Links (a, b) between the classes of different texts under one doc_id."""
+    several = sketches.where("n_shingles > 0").groupBy("doc_id").agg(
+        F.min("digest").alias("one"), F.max("digest").alias("other")).where("one != other")
+    ends = sketches.join(several, "doc_id").where("digest != one and n_shingles > 0").select("one", "digest")
+    ids = classes.select("digest", "id")
+    return ends.join(ids.toDF("one", "a"), "one").join(ids.toDF("digest", "b"), "digest").select("a", "b")
+
+
 def find_groups(docs: DataFrame, similar: int = SIMILAR) -> DataFrame:
     """doc_id, n_shingles and component_id, the group's smallest doc_id, of each row of ``docs``
     (doc_id, text). ``similar`` is the least similarity of a link, in per cent.
 
     Null and blank texts have no shingles and are groups of their own. Rows without a
-    doc_id are left out. Rows that share a doc_id are one document with all their texts.
+    doc_id are left out. Different texts that share a doc_id are in one group.
     An empty table gives no rows.
     """
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     sketches = stored(sketch(docs), "sketches")
     first = F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("c")
     classes = stored(sketches.where("n_shingles > 0").groupBy("digest").agg(first).select(
-        "digest", F.col("c.doc_id").alias("id"), F.col("c.n_shingles").alias("n"), "c.sketch"), "classes")
-    members = sketches.join(classes.select("digest", "id"), "digest", "left").select("doc_id", "n_shingles", "id")
-    groups = connected(class_links(docs, classes, similar))
-    return members.join(groups, "id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "id", "doc_id").alias("component_id"))
+        F.monotonically_increasing_id().alias("id"), "digest", "c.doc_id", F.col("c.n_shingles").alias("n"),
+        "c.sketch"), "classes")
+    linked = connected(class_links(docs, classes, similar).union(links_by_id(sketches, classes)))
+    named = classes.select("id", "digest", "doc_id").join(linked, "id", "left") \
+        .withColumn("component", F.coalesce("component", "id"))
+    least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    named = named.join(least, "component").select("digest", "component_id")
+    return sketches.join(named, "digest", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def without_copies(docs: DataFrame, similar: int = SIMILAR) -> DataFrame:
-    """``docs`` with one row, that of the smallest doc_id, for each group of near duplicates.
+    """``docs`` with the rows of one doc_id, the smallest, for each group of near duplicates.
 
-    All columns stay, and so do rows without a doc_id.
+    All columns stay, and so do rows without a doc_id. Of rows that share the doc_id and
+    the text, one stays.
     """
-    dropped = find_groups(docs, similar).where("doc_id != component_id").select("doc_id")
-    return docs.where("doc_id is not null").join(dropped, "doc_id", "left_anti").select(docs.columns) \
-        .dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+    dropped = find_groups(docs, similar).where("doc_id != component_id").select("doc_id").distinct()
+    kept = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    once = kept.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    return once.unionByName(kept.join(repeated, "doc_id").select(docs.columns).dropDuplicates(["doc_id", "text"]))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,6 +36,12 @@ def test_near_duplicate_groups_match_brute_force(spark, similar):
         texts.append(" ".join(copy))
     shared = prose(rng, 40)  # a passage that many otherwise different texts share
     texts += [" ".join(shared + prose(rng, rng.randint(3, 90))) for _ in range(40)]
+    other = base[:60] + prose(rng, 60)  # copies of another text that shares half of the first
+    for _ in range(40):
+        copy = list(other)
+        for at in rng.sample(range(60, 115), rng.randint(0, 3)):
+            copy[at] = prose(rng, 1)[0]
+        texts.append(" ".join(copy))
     ids = rng.sample(range(1_000), len(texts))
     sets = [shingles(t) for t in texts]
     group = dict(zip(ids, ids))
@@ -53,6 +59,18 @@ def test_near_duplicate_groups_match_brute_force(spark, similar):
     assert near_duplicates.find_groups(docs.limit(0)).count() == 0
 
 
+def test_different_texts_under_one_id_are_one_group(spark):
+    rng = random.Random(9)
+    one, two, three = (prose(rng, 60) for _ in range(3))
+    near = [" ".join(t[:-1]) for t in (one, two, three)]
+    rows = [(7, " ".join(one)), (7, " ".join(two)), (7, " ".join(three)), (7, " ".join(one)), (7, None),
+            (9, near[1]), (4, near[2]), (8, " ".join(prose(rng, 60)))]
+    docs = spark.createDataFrame(rows, DOCS)
+    got = {(r["doc_id"], r["component_id"]) for r in near_duplicates.find_groups(docs).where("n_shingles > 0").collect()}
+    assert got == {(7, 4), (9, 4), (4, 4), (8, 8)}
+    assert sorted(r["doc_id"] for r in near_duplicates.without_copies(docs).collect()) == [4, 8]
+
+
 def test_benchmark_items_are_found(spark):
     rng = random.Random(6)
     items = [" ".join(prose(rng, n)) for n in (5, 20, 40, 60)] + [None, "too short"]
