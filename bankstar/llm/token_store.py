@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -42,7 +43,8 @@ class PieceEncoder:
 
     A byte-level tokenizer always starts a new unit at a single space before a
     visible character. So a text may be cut there, and each distinct piece needs
-    encoding once. Texts with other spacing are encoded whole.
+    encoding once. Texts with other spacing, or with the string of a special token, which
+    the tokenizer reads as that token, are encoded whole.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -50,7 +52,8 @@ class PieceEncoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = "|".join([r"( [\pZ\pC\s])", "( $)", *special])
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.starts_piece = np.zeros(max(vocabulary.values()) + 1, bool)
         self.starts_piece[[i for t, i in vocabulary.items() if t.startswith("Ġ")]] = True
@@ -107,7 +110,7 @@ class PieceEncoder:
 
     def batch(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, each text's followed by the end id, and their count per text."""
-        odd = pc.match_substring_regex(texts, r"( [\pZ\pC\s])|( $)").to_numpy(zero_copy_only=False)
+        odd = pc.match_substring_regex(texts, self.whole).to_numpy(zero_copy_only=False)
         counts = np.zeros(len(texts), np.int64)
         regular, whole = (np.flatnonzero(x) for x in (~odd, odd))
         ids = [np.zeros(0, np.int64)]

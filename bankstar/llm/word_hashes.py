@@ -52,14 +52,22 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, limit: int = 2_000_000) -
 
 
 def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    inside = ~_gap[data]
-    first = np.zeros(len(data) + 1, bool)
+    starts, ends = word_ranges(~_gap[data], offsets)
+    return range_hashes(data, starts, ends), np.searchsorted(starts, offsets)
+
+
+def word_ranges(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of all runs of bytes marked ``inside``, none across two texts."""
+    first = np.zeros(len(inside) + 1, bool)
     first[offsets] = True
     starts = np.flatnonzero(inside & (first[:-1] | ~np.concatenate([[False], inside[:-1]])))
-    ends = np.flatnonzero(inside & (first[1:] | ~np.concatenate([inside[1:], [False]]))) + 1
+    return starts, np.flatnonzero(inside & (first[1:] | ~np.concatenate([inside[1:], [False]]))) + 1
+
+
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the byte ranges [start, end)."""
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_bytes[data] * powers(BASE, len(data))[:len(data)])])
-    hashes = (sums[ends] - sums[starts]) * powers(INVERSE, len(data))[starts]
-    return mixed(hashes), np.searchsorted(starts, offsets)
+    return mixed((sums[ends] - sums[starts]) * powers(INVERSE, len(data))[starts])
 
 
 def shingle_sets(words: np.ndarray, bounds: np.ndarray, width: int = 5) -> list[np.ndarray]:

@@ -50,11 +50,10 @@ def test_context_probabilities_add_up(spark):
 
 def test_token_store_round_trip(spark):
     texts = ["Plain words, two  spaces", None, "", " lead and trail ", "tab\tand\nline \n x", "naïve — 你好 12'34",
-             "a" * 3_000 + " b" * 3_000, "Plain words, two  spaces", "<|endoftext|> as text"]
+             "a" * 3_000 + " b" * 3_000, "Plain words, two  spaces", "<|endoftext|> as text", "some more<|endoftext|>words"]
     docs = spark.createDataFrame([(i // 2, t) for i, t in enumerate(texts)], "doc_id long, text string")
     path = os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.json"
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     want = sorted((i // 2, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())) for i, ids in enumerate(
         tokenizer.encode(t or "", add_special_tokens=False).ids + [0] for t in texts))
     got = sorted(map(tuple, token_store.corpus_tokens(docs, path).collect()), key=lambda r: r[1])
