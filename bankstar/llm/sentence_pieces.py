@@ -34,7 +34,7 @@ from bankstar.llm.common import read_table, text_slices
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"  # how pieces write a space
 UNIT = re.compile(f"{SPACE}*[^{SPACE}]*")
-KNOWN_UNITS = 1_000_000
+KNOWN_UNITS = 500_000
 KNOWN_LENGTH = 64  # longer units are encoded each time
 NEVER = float("inf")
 
