@@ -32,6 +32,12 @@ def parse_date_key(key: Column | str) -> Column:
                   F.date_add(first_of_month, dd - 1))
 
 
+def issue_day(stamp: Column | str) -> Column:
+    """DATE of a card's issue stamp ``yymmdd 00:00:00``; null where that is no calendar day."""
+    key = F.substring(stamp, 1, 6)
+    return parse_date_key(F.when(key.rlike("^[0-9]{6}$"), key).cast("int"))
+
+
 def parse_date_key_sql(key: str) -> str:
     """The same decoding as a DuckDB SQL expression over column ``key``."""
     return (f"CASE WHEN {key} BETWEEN 0 AND {MAX_DATE_KEY} THEN try_cast(printf('%04d-%02d-%02d', "

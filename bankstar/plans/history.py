@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bankstar.functions.dates import parse_date_key
+from bankstar.functions.dates import issue_day
 from bankstar.operators import star
 from bankstar.plans.context import StarInputs
 from bankstar.plans.sql_common import pd as _pd, with_ctes as _with
@@ -26,9 +26,7 @@ def loan_status_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
 def card_issue_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cards issued per card type and year; cards without a real issue day are left out."""
     card = star.distinct_rows(StarInputs(spark, source_dir).source.card)
-    stamp = F.substring("issued", 1, 6)
-    day = parse_date_key(F.when(stamp.rlike("^[0-9]{6}$"), stamp).cast("int"))
-    return (card.withColumn("year", F.year(day)).where(F.col("year").isNotNull())
+    return (card.withColumn("year", F.year(issue_day("issued"))).where(F.col("year").isNotNull())
             .groupBy(F.col("type").alias("card_type"), "year").agg(F.count("*").alias("n_cards")))
 
 

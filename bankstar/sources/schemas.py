@@ -31,6 +31,9 @@ DECLARED: dict[str, list[tuple[str, T.DataType]]] = {
     "trans": [("trans_id", _L), ("account_id", _L), ("date", _I), ("type", _S),
               ("operation", _S), ("amount", _MONEY), ("balance", _MONEY), ("k_symbol", _S),
               ("bank", _S), ("account", _S)],
+    # Transfers under standing orders and others; delivered apart from the eight tables.
+    "transfer": [("transfer_id", _L), ("account_id", _L), ("booked", _I), ("bank_to", _S),
+                 ("account_to", _L), ("amount", _MONEY), ("k_symbol", _S)],
 }
 
 # Columns the star schema and the mining tasks read from each table; a source

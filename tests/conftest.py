@@ -17,7 +17,7 @@ import pytest
 from bankstar.session import build_session
 
 SOURCE_TABLES = ("district", "account", "client", "disp", "card", "loan", "standing_order",
-                 "trans")
+                 "trans", "transfer")
 
 
 def data_root() -> Path:
