@@ -66,16 +66,17 @@ def sketch(docs: DataFrame) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """id and shingles of the classes in ``wanted`` (id, doc_id, digest), once for each row of
-    ``docs`` that has the doc_id and the digest."""
+    """id and shingles of the classes in ``wanted`` (id, doc_id, digest)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, limit=2_000_000):
             sets = sets_of(batch)
-            same = np.flatnonzero([digest_of(s) == d for s, d in zip(sets, batch.column("digest").to_pylist())])
-            yield pa.record_batch({"id": batch.column("id").take(pa.array(same)), "shingles": lists([sets[i] for i in same])})
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "digest": pa.array(map(digest_of, sets), pa.binary()),
+                                   "shingles": lists(sets)})
 
-    return (docs.join(wanted, "doc_id").select("id", "digest", "text")
-            .mapInArrow(run, "id long, shingles array<long>"))
+    # Ids alone select the texts, so that these are rarely shuffled.
+    return (docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
+            .mapInArrow(run, "doc_id long, digest binary, shingles array<long>")
+            .dropDuplicates(["doc_id", "digest"]).join(wanted, ["doc_id", "digest"]).select("id", "shingles"))
 
 
 def listed_values(classes: DataFrame) -> DataFrame:
@@ -193,7 +194,7 @@ def class_links(docs: DataFrame, classes: DataFrame, similar: int) -> DataFrame:
         F.col("centre").alias("a"), F.col("id").alias("b")).distinct(), "spokes")
     ids = pairs.union(spokes).select(F.explode(F.array("a", "b")).alias("id")).distinct()
     wanted = stored(classes.join(ids, "id").select("id", "doc_id", "digest"), "wanted")
-    sets = stored(full_sets(docs, wanted).dropDuplicates(["id"]), "sets", "none")
+    sets = stored(full_sets(docs, wanted), "sets", "none")
 
     both, n, m = F.size(F.array_intersect("sa", "sb")), F.size("sa"), F.size("sb")
     apart = F.concat(F.array_except("sb", "sa"), F.array_except("sa", "sb"))
