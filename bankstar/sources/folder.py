@@ -55,8 +55,20 @@ def column_profile(name: str, table: DataFrame) -> DataFrame:
     return plain.agg(*counts).select(F.inline(F.array(*rows)))
 
 
-def folder_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """What each column of each readable table in ``folder`` holds; see ``column_profile``."""
-    tables, _ = load_folder(spark, folder)
+def folder_profile(spark: SparkSession, folder: str, errors_path: str | None = None) -> DataFrame:
+    """What each column of each readable table in ``folder`` holds; see ``column_profile``.
+
+    Each table becomes a temporary view of its name. Files that can't be read are written to
+    ``errors_path`` (table_name, error); without one, they raise an error after the others are
+    loaded.
+    """
+    tables, unreadable = load_folder(spark, folder)
+    for name, table in tables.items():
+        table.createOrReplaceTempView(f"`{name}`")
+    if errors_path:
+        spark.createDataFrame(list(unreadable.items()), "table_name string, error string").write.mode(
+            "overwrite").parquet(errors_path)
+    elif unreadable:
+        raise ValueError(f"unreadable: {unreadable}")
     profiles = [column_profile(name, table) for name, table in tables.items() if table.columns]
     return reduce(DataFrame.unionByName, profiles, spark.createDataFrame([], PROFILE))

@@ -34,6 +34,21 @@ def test_every_table_of_a_folder_is_found(spark, scratch_dir):
     assert [r["note"] for r in tables["rates"].collect()][:2] == ["a;b", 'say "hi"\nnow'] and not unreadable
 
 
+def test_unreadable_files_are_reported(spark, scratch_dir):
+    folder = Path(f"{scratch_dir}/folder_{uuid.uuid4().hex[:6]}")
+    folder.mkdir()
+    (folder / "odd name.csv").write_text("a;b\n1;2\n")
+    (folder / "broken.csv.gz").write_text("not gzip")
+    (folder / "broken.csv").mkdir()
+    (folder / "broken.csv" / "part.gz").write_text("not gzip")  # made up: a damaged delivery
+    errors = f"{scratch_dir}/errors_{uuid.uuid4().hex[:6]}"
+    assert folder_profile(spark, str(folder), errors).count() == 2
+    assert [r["table_name"] for r in spark.read.parquet(errors).collect()] == ["broken"]
+    assert spark.table("`odd name`").count() == 1
+    with pytest.raises(ValueError, match="broken"):
+        folder_profile(spark, str(folder))
+
+
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 def test_rejected_rows_match_sql(spark, tables):
     folder = table_dir(tables)
