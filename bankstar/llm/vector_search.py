@@ -4,7 +4,8 @@ Vectors are put into lists by their nearest centre; a query looks only into the
 nearest to it. Within a list, vectors are compared in a randomly rotated space, a few
 columns at a time. After each column block the partial distance estimates the whole
 one, and a test abandons candidates that are almost surely farther away than the best
-found so far. What is left is compared exactly, on the original vectors.
+found so far. That limit starts from the query's nearest rows of a small sample, holds in
+all its lists, and tightens whenever nearer rows turn up. What is left is compared exactly, on the original vectors.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ PER_LIST = 1_000
 MOST_LISTS = 1_024
 COVERED = 0.95
 BLOCK_ROWS = 2_048
+STEP_ROWS = 512  # rows compared before the limit is looked at again
+KNOWN_ROWS = 2_000  # sampled rows that give each query its first limit
 COLUMNS = 16
 DOUBT = 2.1  # standard deviations a partial distance must lie beyond the limit
 SEED = 11
@@ -83,21 +86,37 @@ def rotation(size: int) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng(SEED).normal(size=(size, size)))[0]
 
 
-def scan(query: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
-    """Rows that may be among the ``count`` nearest to ``query``; all are rotated unit vectors."""
-    size = len(query)
-    if len(rows) <= count:
-        return np.arange(len(rows))
-    first = ((rows[:8 * count] - query) ** 2).sum(1)
-    limit = np.partition(first, count - 1)[count - 1] + 1e-9
-    alive, partial = np.arange(len(rows)), np.zeros(len(rows))
-    for start in range(0, size, COLUMNS):
-        stop = min(start + COLUMNS, size)
-        partial += ((rows[alive, start:stop] - query[start:stop]) ** 2).sum(1)
-        slack = (1 + DOUBT / np.sqrt(stop)) ** 2 if stop < size else 1.0
-        near = partial * size / stop <= limit * slack
-        alive, partial = alive[near], partial[near]
-    return alive
+def first_limits(queries: np.ndarray, known: np.ndarray, count: int) -> np.ndarray:
+    """Squared distances within which each query has at least ``count`` rows of ``known``."""
+    if len(known) < count:
+        return np.full(len(queries), np.inf)
+    return 2 - 2 * np.partition(queries @ known.T, len(known) - count, axis=1)[:, len(known) - count]
+
+
+def scan(query: np.ndarray, rows: np.ndarray, count: int, limit: float = np.inf) -> np.ndarray:
+    """Rows that may be among the ``count`` nearest to ``query``; all are rotated unit vectors.
+
+    Rows farther than ``limit`` (a squared distance) are known not to be.
+    """
+    size, slack = len(query), 1e-9
+    kept, distances = np.zeros(0, np.int64), np.zeros(0)
+    for first in range(0, len(rows), STEP_ROWS):
+        alive = np.arange(first, min(first + STEP_ROWS, len(rows)))
+        partial = np.zeros(len(alive))
+        for start in range(0, size, COLUMNS):
+            stop = min(start + COLUMNS, size)
+            partial += ((rows[alive, start:stop] - query[start:stop]) ** 2).sum(1)
+            doubt = (1 + DOUBT / np.sqrt(stop)) ** 2 if stop < size else 1.0
+            near = partial * size / stop <= (limit + slack) * doubt
+            alive, partial = alive[near], partial[near]
+            if not len(alive):
+                break
+        kept, distances = np.concatenate([kept, alive]), np.concatenate([distances, partial])
+        if len(kept) >= count:
+            limit = min(limit, np.partition(distances, count - 1)[count - 1])
+            near = distances <= limit + slack
+            kept, distances = kept[near], distances[near]
+    return kept
 
 
 def search(vectors: DataFrame, is_query: str, count: int = NEIGHBOURS, covered: float = COVERED) -> DataFrame:
@@ -121,6 +140,7 @@ def search(vectors: DataFrame, is_query: str, count: int = NEIGHBOURS, covered:
     learned = unit(matrix(sample))
     means = spark.sparkContext.broadcast(centres(learned, min(MOST_LISTS, max(1, total // PER_LIST))))
     probes = probes_needed(learned, means.value, count, covered)
+    known = spark.sparkContext.broadcast(learned[:KNOWN_ROWS])
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,32 +156,37 @@ def search(vectors: DataFrame, is_query: str, count: int = NEIGHBOURS, covered:
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                order = np.argsort(-(unit(matrix(batch.column("vector"))) @ means.value.T), axis=1)
+                asking = unit(matrix(batch.column("vector")))
+                order = np.argsort(-(asking @ means.value.T), axis=1)
                 held = np.cumsum(sizes[order], axis=1)
                 enough = np.maximum((held <= count).sum(1) + 1, probes)
-                yield batch.select(["id", "vector"]).append_column("lists", pa.array(
-                    [o[:n] for o, n in zip(order.astype(np.int32), enough)], pa.list_(pa.int32())))
+                # One more than asked for, as the query may be in the sample.
+                limits = first_limits(asking, known.value, count + 1)
+                yield batch.select(["id", "vector"]).append_column("limit", pa.array(limits)).append_column(
+                    "lists", pa.array([o[:n] for o, n in zip(order.astype(np.int32), enough)], pa.list_(pa.int32())))
 
     # Lists are cut into blocks of about BLOCK_ROWS, so that no long list is one task's work.
     blocks = F.element_at(F.array(*[F.lit(int(n) // BLOCK_ROWS + 1) for n in sizes]), F.col("list") + 1)
-    packed = F.collect_list(F.struct("id", "vector"))
-    held = listed.groupBy("list", F.pmod(F.xxhash64("id"), blocks).alias("block")).agg(packed.alias("rows"))
-    asked = (rows.where(is_query).mapInArrow(probe, "id long, vector array<double>, lists array<int>")
-             .select("id", "vector", F.explode("lists").alias("list")))
+    held = listed.groupBy("list", F.pmod(F.xxhash64("id"), blocks).alias("block")).agg(
+        F.collect_list(F.struct("id", "vector")).alias("rows"))
+    asked = (rows.where(is_query).mapInArrow(probe, "id long, vector array<double>, limit double, lists array<int>")
+             .select("id", "vector", "limit", F.explode("lists").alias("list")))
     share = max(1, asked.count() // (BLOCK_ROWS * len(sizes)))
-    asked = asked.groupBy("list", F.pmod(F.xxhash64("id"), F.lit(share)).alias("part")).agg(packed.alias("queries"))
+    asked = asked.groupBy("list", F.pmod(F.xxhash64("id"), F.lit(share)).alias("part")).agg(
+        F.collect_list(F.struct("id", "vector", "limit")).alias("queries"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
                 (ids, x), (asking, q) = ((v.field("id").to_numpy(), matrix(v.field("vector"))) for v in (
                     batch.column("rows")[k].values, batch.column("queries")[k].values))
+                limits = batch.column("queries")[k].values.field("limit").to_numpy()
                 turn = rotation(x.shape[1])
                 turned, turned_q = unit(x) @ turn, unit(q) @ turn
                 norms = np.sqrt((x * x).sum(1))
                 out = []
                 for i, query in enumerate(q):
-                    near = scan(turned_q[i], turned, count + 1)
+                    near = scan(turned_q[i], turned, count + 1, limits[i])
                     near = near[ids[near] != asking[i]]
                     score = (x[near] * query).sum(1) / (norms[near] * np.sqrt((query * query).sum()))
                     best = np.lexsort((ids[near], -score))[:count]
