@@ -19,12 +19,19 @@ PATTERNS = {
     "access": (r"AKIA[A-Z0-9]{16,}", 0, 20),
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
-# Character classes: the strings of the class, its characters, and the least entropy in
-# bits per character of a window that gives a secret away. Hexadecimal digits count in
+DIGITS, LETTERS = "0123456789", "abcdefghijklmnopqrstuvwxyz"
+EVERY = LETTERS + LETTERS.upper() + DIGITS + "+/_-"
+# Character classes, the first that fits counts: the strings of the class, its characters,
+# and the least entropy in bits per character of a window that gives a secret away. At
+# least 95 of 100 windows of random characters of the class have that much. The last class
+# holds paths and joined words as well, so it asks for more. Hexadecimal digits count in
 # lower case.
 CLASSES = {
-    "hex": (r"^[0-9a-fA-F]+$", "0123456789abcdef", 3.0),
-    "mixed": (r"", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-", 3.9),
+    "hex": (r"^[0-9a-fA-F]+$", DIGITS + "abcdef", 3.0),
+    "lower": (r"^[a-z0-9]+$", LETTERS + DIGITS, 3.5),
+    "upper": (r"^[A-Z0-9]+$", LETTERS.upper() + DIGITS, 3.5),
+    "mixed": (r"^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])[A-Za-z0-9+/]+$", EVERY, 3.7),
+    "other": (r"", EVERY, 3.9),
 }
 WINDOW = 20
 # A candidate is a whole run of key characters with a digit and a letter among them.
@@ -100,9 +107,9 @@ def lowest_sum(value: Column, alphabet: str) -> Column:
 def random_looking(value: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
     """Whether some window of a string is as irregular as its character class allows."""
     entropy = F.lit(False)
-    for pattern, alphabet, bits in reversed(CLASSES.values()):
+    for name, (pattern, alphabet, bits) in reversed(CLASSES.items()):
         most = (F.log2(F.lit(float(WINDOW))) - bits) * WINDOW
-        counted = F.lower(value) if alphabet.islower() else value
+        counted = F.lower(value) if name == "hex" else value
         entropy = F.when(F.regexp_like(value, F.lit(pattern)), lowest_sum(counted, alphabet) <= most) \
             .otherwise(entropy)
     for pattern in allowed:
