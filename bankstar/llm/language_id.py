@@ -1,7 +1,7 @@
 """Language identification by prediction by partial matching (PPM).
 
-For each language a tree of byte contexts, up to two bytes deep, holds how often
-each byte followed each context. An unseen byte escapes to the next shorter
+For each language a sparse tree of byte contexts, up to ``DEEP`` bytes deep, holds how
+often each byte followed each context. An unseen byte escapes to the next shorter
 context, with the bytes already seen there excluded, so every context's
 probabilities add up to one. The counts are frozen after learning; a text's code
 length under each language is then exact, and the shortest one names the language.
@@ -17,28 +17,51 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankstar.llm.common import flat_bytes, id_remainder, read_table, text_slices
+from bankstar.llm.common import flat_bytes, id_remainder, read_table, spread, text_slices
 
 UNKNOWN = "und"
-SAMPLE_TEXTS = 1_500
+DEEP = 4  # bytes of the longest contexts
+SYMBOLS = 230  # byte values that texts can hold, capital letters A-Z apart
+SAMPLE_BYTES = 500_000  # learned from for each language
+PASSAGE = 500  # bytes; the sample is made of passages from everywhere in the texts
+PIECE = 1_000_000  # bytes looked up at a time
 HELD_OUT = 2
 # A text is in none of the learned languages if it takes FOREIGN times the bits per byte of
 # the nearest one's own texts, and at least FOREIGN_BITS. Of the bits above that,
-# SHORT_BITS are allowed, because a few words prove nothing.
+# SHORT_BITS are allowed, because a few words prove nothing. Words with digits don't count:
+# keys and numbers cost many bits in every language.
 FOREIGN = 2.0
-FOREIGN_BITS = 4.0
+FOREIGN_BITS = 6.0
 SHORT_BITS = 64
+WITH_DIGITS = r"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*"
 
 
-def sample_labelled(labelled: DataFrame, per_language: int = SAMPLE_TEXTS) -> DataFrame:
-    """About ``per_language`` texts of each language, all where there are fewer.
+def sample_labelled(labelled: DataFrame, size: int = SAMPLE_BYTES) -> DataFrame:
+    """lang and passage (bytes): about ``size`` bytes of each language, all where there are fewer.
 
-    Texts are picked by a hash of text and language, so the pick is repeatable.
+    Passages are picked by a hash of document, language and position, so the pick is repeatable.
     """
     labelled = labelled.where("text is not null and lang is not null")
-    share = labelled.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
-    pick = F.pmod(F.xxhash64("doc_id", "lang"), F.lit(1_000_000)) / 1_000_000
-    return labelled.join(F.broadcast(share), "lang").where(pick < F.col("share")).select("lang", "text")
+    share = labelled.groupBy("lang").agg(
+        (F.lit(float(size)) / F.greatest(F.sum(F.octet_length("text")), F.lit(1))).alias("share"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            data, offsets = flat_bytes(batch.column("text"))
+            pieces = -(-np.diff(offsets) // PASSAGE)
+            row, at = np.repeat(np.arange(len(pieces)), pieces), spread(np.zeros_like(pieces), pieces)
+            mixed = (batch.column("seed").to_numpy().view(np.uint64)[row]
+                     + at.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xBF58476D1CE4E5B9)
+            mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0x94D049BB133111EB)
+            picked = (mixed >> np.uint64(11)) / 2.0 ** 53 < batch.column("share").to_numpy()[row]
+            row, start = row[picked], (offsets[row] + at * PASSAGE)[picked]
+            ends = np.minimum(start + PASSAGE, offsets[row + 1])
+            yield pa.record_batch({"lang": batch.column("lang").take(pa.array(row)), "passage": pa.array(
+                [data[a:b].tobytes() for a, b in zip(start, ends)], pa.binary())})
+
+    return (labelled.join(F.broadcast(share), "lang")  # one row for each language, as in the model
+            .select("lang", "text", "share", F.xxhash64("doc_id", "lang").alias("seed"))
+            .mapInArrow(cut, "lang string, passage binary"))
 
 
 def fold_table() -> np.ndarray:
@@ -48,77 +71,101 @@ def fold_table() -> np.ndarray:
     return fold
 
 
-def step_down(counts: np.ndarray, shorter: np.ndarray, members: np.ndarray) -> np.ndarray:
-    """Probabilities in one context depth from its counts and those of the depth below."""
-    seen = counts > 0
-    total, kinds = counts.sum(-1, keepdims=True), seen.sum(-1, keepdims=True)
-    unseen = (np.where(seen, 0, shorter) * members).sum(-1, keepdims=True)
-    escape = np.where(unseen > 1e-12, kinds, 0)
-    scale = np.maximum(total + escape, 1)
-    fallback = np.where(total > 0, escape / scale / np.maximum(unseen, 1e-12), 1.0)
-    return np.where(seen, counts / scale, fallback * shorter)
+def lowest_bytes(grams: np.ndarray, count: int) -> np.ndarray:
+    return grams & np.uint64((1 << 8 * count) - 1)
 
 
-class PpmModel:
-    """Code lengths in bits for every byte after every two bytes, per language.
+def grams_of(data: np.ndarray, offsets: np.ndarray, start: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte from ``start`` to ``stop`` with the ``DEEP`` bytes before it, and its text's number.
+
+    Packed into one number, the byte itself lowest. Spaces stand before every text.
+    """
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(np.clip(offsets, start, stop)))
+    since = np.arange(start, stop) - offsets[text]
+    low = max(0, start - DEEP)
+    part = fold_table()[data[low:stop]].astype(np.uint64)
+    part = np.concatenate([np.full(DEEP - (start - low), 32, np.uint64), part])
+    grams = np.zeros(stop - start, np.uint64)
+    for back in range(DEEP + 1):
+        byte = part[DEEP - back:len(part) - back]
+        grams |= np.where(since < back, np.uint64(32), byte) << np.uint64(8 * back)
+    return grams, text
+
+
+def position(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each of ``wanted`` stands in the sorted ``keys``, and whether it does."""
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
+
 
-    Bytes that no sampled text holds share one symbol; each still counts as a byte
-    of its own in the probabilities.
+class ContextTree:
+    """Bits of every byte after every context of one language, one level for each depth.
+
+    A level has the seen pairs of context and byte with their bits, and the seen contexts
+    with the bits that an escape from them costs.
     """
 
+    def __init__(self, passages: list[bytes]):
+        data = np.frombuffer(b"".join(passages), np.uint8)
+        grams, _ = grams_of(data, np.cumsum([0, *map(len, passages)]), 0, len(data))
+        self.levels = []
+        shorter_keys = shorter = None
+        for depth in range(DEEP + 1):
+            keys, counts = np.unique(lowest_bytes(grams, depth + 1), return_counts=True)
+            contexts, first, kinds = np.unique(keys >> np.uint64(8), return_index=True, return_counts=True)
+            below = np.full(len(keys), 1 / SYMBOLS) if shorter is None else \
+                shorter[np.searchsorted(shorter_keys, lowest_bytes(keys, depth))]
+            unseen = 1 - np.add.reduceat(below, first)
+            escape = np.where(unseen > 1e-9, kinds, 0)
+            total = np.add.reduceat(counts, first) + escape
+            p = counts / np.repeat(total, kinds)
+            back = np.where(escape > 0, escape / total / np.maximum(unseen, 1e-9), 1.0)
+            self.levels.append((keys, -np.log2(p).astype(np.float32), contexts, -np.log2(back).astype(np.float32)))
+            shorter_keys, shorter = keys, p
+        self.usual = float((counts * -np.log2(p)).sum() / counts.sum())  # bits per byte of its own texts
+
+    def bits(self, grams: np.ndarray) -> np.ndarray:
+        """Bits of the last byte of each gram after the bytes before it."""
+        out, open_ = np.zeros(len(grams)), np.arange(len(grams))
+        for depth in range(DEEP, -1, -1):
+            keys, bits, contexts, back = self.levels[depth]
+            wanted = lowest_bytes(grams[open_], depth + 1)
+            at, seen = position(keys, wanted)
+            out[open_[seen]] += bits[at[seen]]
+            open_, wanted = open_[~seen], wanted[~seen]
+            at, seen = position(contexts, wanted >> np.uint64(8))
+            out[open_[seen]] += back[at[seen]]
+        out[open_] += np.log2(SYMBOLS)
+        return out
+
+
+class PpmModel:
+    """A context tree for each language."""
+
     def __init__(self, samples: dict[str, list[bytes]]):
-        self.languages = sorted(samples)
-        fold = fold_table()
-        streams = {k: fold[np.frombuffer(b"".join(b"  " + t for t in v), np.uint8)]
-                   for k, v in samples.items()}
-        seen = sum((np.bincount(s, minlength=256) for s in streams.values()), np.arange(256) == 32)
-        known = np.flatnonzero(seen)
-        self.symbols = np.zeros(256, np.int32)
-        self.symbols[known] = np.arange(1, len(known) + 1)
-        self.symbols = self.symbols[fold]
-        size = len(known) + 1
-        members = np.ones(size)
-        members[0] = max(1, 230 - len(known))
-        self.size = size
-        self.bits = np.zeros((size ** 3, len(self.languages)), np.float32)
-        self.usual = np.zeros(len(self.languages))  # bits per byte of each language's own texts
-        for k, language in enumerate(self.languages):
-            s = self.symbols[streams.pop(language)]
-            three = np.bincount((s[:-2] * size + s[1:-1]) * size + s[2:], minlength=size ** 3)
-            three = three.reshape(size, size, size).astype(np.float32)
-            two = three.sum(0)
-            p = step_down(two.sum(0), np.full(size, 1 / members.sum()), members)
-            p = step_down(two, p, members)
-            self.bits[:, k] = -np.log2(step_down(three, p, members)).ravel()
-            self.usual[k] = np.dot(three.ravel(), self.bits[:, k]) / max(three.sum(), 1)
+        self.languages = sorted(k for k, passages in samples.items() if any(passages))
+        self.trees = [ContextTree(samples[k]) for k in self.languages]
+        self.usual = np.array([tree.usual for tree in self.trees])
 
     def code_lengths(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Bits of each text under each language; every text starts after two spaces."""
-        lengths = np.diff(offsets)
-        filled = lengths > 0
-        out = np.zeros((len(lengths), len(self.languages)))
-        if not filled.any():
-            return out
-        s, blank = self.symbols[data], self.symbols[32]
-        starts = offsets[:-1][filled]
-        last = np.concatenate([[blank], s[:-1]])
-        last[starts] = blank
-        before = np.concatenate([[blank, blank], s[:-2]])[:len(s)]
-        before[starts] = blank
-        before[starts[lengths[filled] > 1] + 1] = blank
-        key = (before * self.size + last) * self.size + s
-        out[filled] = np.add.reduceat(self.bits[key], starts, axis=0, dtype=np.float64)
+        """Bits of each text under each language; every text starts after spaces."""
+        out = np.zeros((len(offsets) - 1, len(self.languages)))
+        for start in range(0, len(data), PIECE):
+            grams, text = grams_of(data, offsets, start, min(start + PIECE, len(data)))
+            distinct, which = np.unique(grams, return_inverse=True)
+            for k, tree in enumerate(self.trees):
+                out[:, k] += np.bincount(text, tree.bits(distinct)[which], len(out))
         return out
 
 
-def learn(labelled: DataFrame, per_language: int = SAMPLE_TEXTS) -> PpmModel:
+def learn(labelled: DataFrame, size: int = SAMPLE_BYTES) -> PpmModel:
     """A model of the languages in ``labelled`` (doc_id, text, lang), from a bounded sample.
 
-    The sample holds about ``per_language`` texts of a language, whole.
+    The sample holds about ``size`` bytes of a language.
     """
     samples: dict[str, list[bytes]] = {}
-    for row in sample_labelled(labelled, per_language).toLocalIterator():
-        samples.setdefault(row["lang"], []).append(row["text"].encode())
+    for row in sample_labelled(labelled, size).toLocalIterator():
+        samples.setdefault(row["lang"], []).append(bytes(row["passage"]))
     return PpmModel(samples)
 
 
@@ -148,9 +195,10 @@ def in_learned_language(model: PpmModel, texts: pa.Array) -> np.ndarray:
     """
     if not model.languages:
         return with_letters(texts)
-    told, language, _, bits = best(model, texts)
+    words = pc.replace_substring_regex(texts, WITH_DIGITS, "")
+    _, language, _, bits = best(model, words)
     above = bits - np.maximum(FOREIGN * model.usual[language], FOREIGN_BITS)
-    return told & (above * pc.binary_length(texts).to_numpy(zero_copy_only=False) <= SHORT_BITS)
+    return with_letters(texts) & (above * pc.binary_length(words).to_numpy(zero_copy_only=False) <= SHORT_BITS)
 
 
 def predict(docs: DataFrame, model: PpmModel) -> DataFrame:

@@ -8,6 +8,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -35,17 +36,46 @@ def test_language_of_held_out_texts(spark):
     assert [r["text"] for r in language_id.with_language(odd, model).collect()] == ["the house"]
     foreign = spark.createDataFrame([(1, "kissa istuu pöydällä ja juo maitoa " * 9)], "doc_id long, text string")
     assert language_id.with_language(docs.select("doc_id", "text").union(foreign), model).count() == len(rows)
+    keys = [(i, f"the house {rng.getrandbits(4_000):x} and {rng.getrandbits(99)}") for i in range(3)]  # made-up keys
+    assert language_id.with_language(spark.createDataFrame(keys, "doc_id long, text string"), model).count() == 3
     untaught = language_id.learn(docs.limit(0))
     assert language_id.with_language(odd, untaught).count() == 2
     assert {r["lang_pred"] for r in language_id.predict(docs, untaught).collect()} == {"und"}
 
 
-def test_context_probabilities_add_up(spark):
-    model = language_id.PpmModel({"aa": [b"abracadabra"], "bb": [b"xyz zyx"]})
-    p = np.exp2(-model.bits.astype(float)).reshape(model.size, model.size, model.size, -1)
-    weights = np.ones(model.size)
-    weights[0] = 230 - (model.size - 1)
-    assert np.allclose(np.einsum("abcl,c->abl", p, weights), 1, atol=1e-4)
+def test_code_lengths_match_plain_contexts(monkeypatch):
+    rng = random.Random(3)
+    texts = ["".join(rng.choices("abcd é", k=k)) for k in (300, 40, 1)]
+    counts = {}  # context -> byte -> occurrences
+    for text in texts:
+        data = b" " * 4 + text.encode()
+        for i in range(4, len(data)):
+            for depth in range(5):
+                after = counts.setdefault(data[i - depth:i], Counter())
+                after[data[i]] += 1
+
+    def probability(context, byte):
+        shorter = (lambda b: probability(context[1:], b)) if context else (lambda b: 1 / 230)
+        after = counts.get(context)
+        if not after:
+            return shorter(byte)
+        total = sum(after.values()) + len(after)
+        if byte in after:
+            return after[byte] / total
+        return len(after) / total * shorter(byte) / (1 - sum(map(shorter, after)))
+
+    model = language_id.PpmModel({"aa": [t.encode() for t in texts], "bb": [b"xyz zyx"], "none": [b""]})
+    assert model.languages == ["aa", "bb"]
+    for context in (b"", b"a", b"ab", b"abc", b"  ab"):
+        others = 230 - len(set(b"abcd \xc3\xa9"))
+        assert sum(probability(context, b) for b in b"abcd \xc3\xa9") + others * probability(context, 1) == pytest.approx(1)
+    asked = ["abcd dcba", "", "é", "xyz ABBA", "".join(rng.choices("abcdx", k=500))]
+    encoded = [b" " * 4 + t.lower().encode() for t in asked]
+    want = [-sum(np.log2(probability(d[i - 4:i], d[i])) for i in range(4, len(d))) for d in encoded]
+    data, ends = np.frombuffer("".join(asked).encode(), np.uint8), np.cumsum([0, *(len(t.encode()) for t in asked)])
+    assert model.code_lengths(data, ends)[:, 0] == pytest.approx(want, rel=1e-5)
+    monkeypatch.setattr(language_id, "PIECE", 7)  # texts cut anywhere have the same code lengths
+    assert model.code_lengths(data, ends)[:, 0] == pytest.approx(want, rel=1e-5)
 
 
 def test_token_store_round_trip(spark):
@@ -107,6 +137,17 @@ def test_hexadecimal_keys_are_found_in_either_case(spark):
     assert got == {i: [(4, 4 + len(k))] for i, k in enumerate(keys)} | {len(keys): []}
 
 
+@pytest.mark.parametrize("alphabet", ["lower", "upper", "mixed"])
+def test_random_keys_of_every_class_are_found(spark, alphabet):
+    rng = random.Random(12)
+    characters = {"lower": secrets.LETTERS, "upper": secrets.LETTERS.upper(),
+                  "mixed": secrets.LETTERS + secrets.LETTERS.upper()}[alphabet] + secrets.DIGITS
+    keys = ["".join(rng.choices(characters, k=k)) for k in (20, 24, 32, 40) for _ in range(100)]
+    docs = spark.createDataFrame([(i, f"key {k} end") for i, k in enumerate(keys)], "doc_id long, text string")
+    got = {r["doc_id"] for r in secrets.scan(docs).where("size(extra) > 0").collect()}
+    assert all(sum(i in got for i in range(a, a + 100)) >= 90 for a in range(0, 400, 100))
+
+
 def test_chat_examples_read_back(spark):
     nasty = r"</s>[INST] \0 \n <|im_end|>" + "\n<|im_start|>assistant\n[/INST]"
     talks = {1: [("system", "Be\nkind"), ("user", nasty), ("assistant", nasty), ("user", "more")],
