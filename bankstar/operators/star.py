@@ -111,9 +111,8 @@ def account_bridge(account: DataFrame, disp: DataFrame, card: DataFrame) -> Data
 
 def _fact(rows: DataFrame, columns: list[str], key: str, bridge: DataFrame) -> DataFrame:
     hot = hot_keys(rows.select("account_id"), "account_id")
-    distinct = distinct_rows(rows.select(*columns), key)
-    joined = salted_join(distinct, bridge, "account_id", "inner", hot=hot,
-                         salt_columns=columns)
+    joined = salted_join(rows.select(*columns), bridge, "account_id", "inner", hot=hot,
+                         salt_columns=[key], id_column=key)
     return joined.select(*columns, *BRIDGE_COLUMNS)
 
 

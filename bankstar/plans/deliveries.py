@@ -14,24 +14,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankstar.sources.bank import _fs_exists, to_declared
+from bankstar.plans.versions import complete_entries
+from bankstar.sources.bank import to_declared
 from bankstar.sources.folder import csv_tables
 
 LEDGER = "file_name string, checksum string, n_rows long, place string"
 REPORT = "file_name string, state string, rows_read long"
 
 
-def _numbers(spark: SparkSession, table: str) -> list[int]:
-    """The complete ledger entries, oldest first."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/ledger")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [f.getPath().getName() for f in fs.listStatus(path)] if fs.exists(path) else []
-    return sorted(int(n) for n in names if _fs_exists(spark, f"{table}/ledger/{n}/_SUCCESS"))
-
-
 def ledger(spark: SparkSession, table: str) -> dict[str, tuple[str, int, str]]:
     """Checksum, rows and place of every file that makes up the published table."""
-    numbers = _numbers(spark, table)
+    numbers = complete_entries(spark, f"{table}/ledger")
     rows = spark.read.schema(LEDGER).parquet(f"{table}/ledger/{numbers[-1]}").collect() if numbers else []
     return {r["file_name"]: (r["checksum"], r["n_rows"], r["place"]) for r in rows}
 
@@ -50,7 +43,8 @@ def checksums(spark: SparkSession, files: dict[str, str]) -> dict[str, str]:
 def _switch(spark: SparkSession, table: str, files: dict[str, tuple[str, int, str]]) -> None:
     """Makes ``files`` the published table."""
     entry = spark.createDataFrame([(file, *rest) for file, rest in files.items()], LEDGER)
-    entry.coalesce(1).write.mode("overwrite").parquet(f"{table}/ledger/{max([0, *_numbers(spark, table)]) + 1}")
+    number = max([0, *complete_entries(spark, f"{table}/ledger")]) + 1
+    entry.coalesce(1).write.mode("overwrite").parquet(f"{table}/ledger/{number}")
 
 
 def load_delivery(spark: SparkSession, folder: str, table: str, name: str, delivery: str) -> DataFrame:

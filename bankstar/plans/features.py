@@ -55,9 +55,9 @@ def trans_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transaction facts joined to client, account, district and calendar."""
     ctx = FeatureInputs(spark, source_dir)
     hot = hot_keys(ctx.source.trans.select("account_id"), "account_id")
-    rows = star.with_valid_day(ctx.distinct_trans)
+    rows = star.with_valid_day(ctx.source.trans.select(*star.TRANS_COLUMNS))
     bridge = ctx.enriched_bridge.join(ctx.dim_district, "district_id")
-    joined = salted_join(rows, bridge, "account_id", hot=hot, salt_columns=star.TRANS_COLUMNS)
+    joined = salted_join(rows, bridge, "account_id", hot=hot, salt_columns=["trans_id"], id_column="trans_id")
     return joined.select(
         "trans_id", "card_id", "client_id", "account_id", "amount", "balance",
         F.col("date").alias("trans_date"), F.col("day").alias("date_full"), "year",

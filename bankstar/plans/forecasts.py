@@ -47,7 +47,8 @@ def turnover_backtest(spark: SparkSession, source_dir: str, output_dir: str | No
         if n_train >= LEAST_TRAINING:
             train, path = pairs.where(F.col("year") < year), f"{out}/year={year}"
             coefficients = models.least_squares(train, FEATURES, "target")
-            forest = models.forest_regressor(train, FEATURES, "target", ["client_id", "year"], max_depth)
+            forest = models.forest_regressor(train, FEATURES, "target", ["client_id", "year"],
+                                             models.ForestSize(max_depth))
             tested = models.predict_regressor(forest, pairs.where(F.col("year") == year), FEATURES).select(
                 "client_id", "target", F.col("trans_amount").alias("persistence"),
                 models.linear_predict(coefficients, FEATURES).alias("linear"), F.col("prediction").alias("forest"))

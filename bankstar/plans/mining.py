@@ -35,10 +35,15 @@ def _round4(x) -> float:
     return 0.0 if x is None else float(np.rint(float(x) * 1e4) / 1e4)
 
 
+def _saved(df: DataFrame) -> DataFrame:
+    """Checkpoint a table to the shared folder, so that it is computed once."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _stable(df: DataFrame) -> DataFrame:
     """Checkpoint a feature table to the shared folder and cache it for fitting."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True).cache()
+    return _saved(df).cache()
 
 
 def _out(spark: SparkSession, output_dir: str | None, name: str) -> str:
@@ -53,7 +58,7 @@ def loan_rows(ctx: FeatureInputs) -> DataFrame:
 
 
 def split_loans(ctx: FeatureInputs) -> DataFrame:
-    return prep.stratified_split(loan_rows(ctx), "status", LOAN_KEYS)
+    return prep.stratified_split(_saved(loan_rows(ctx)), "status", LOAN_KEYS)
 
 
 def stratified_split(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -155,8 +160,9 @@ def _lr_predictions(split: DataFrame, n_train: int) -> DataFrame:
     return pred.select(*LOAN_KEYS, "status", "prediction")
 
 
-def _rf_loan_predictions(train: DataFrame, test: DataFrame) -> DataFrame:
-    pred = models.forest_classifier(train, test, LOAN_FEATURES, "status", LOAN_KEYS)
+def _rf_loan_predictions(train: DataFrame, test: DataFrame,
+                         forest: models.ForestSize = models.ForestSize()) -> DataFrame:
+    pred = models.forest_classifier(train, test, LOAN_FEATURES, "status", LOAN_KEYS, forest)
     return pred.select(*LOAN_KEYS, "status", "prediction")
 
 
@@ -185,8 +191,8 @@ def _class_scores(pred: DataFrame, truth: str, f1_kind: str) -> tuple[float, flo
     return _round4(acc), _round4(f1)
 
 
-def loan_status_task(spark: SparkSession, source_dir: str,
-                     output_dir: str | None = None) -> DataFrame:
+def loan_status_task(spark: SparkSession, source_dir: str, output_dir: str | None = None,
+                     forest: models.ForestSize = models.ForestSize()) -> DataFrame:
     """Logistic regression versus random forest on loan status; test predictions stored."""
     schema = "model string, accuracy double, f1_macro double"
     ctx = FeatureInputs(spark, source_dir)
@@ -198,7 +204,7 @@ def loan_status_task(spark: SparkSession, source_dir: str,
     out = _out(spark, output_dir, "loan_status_task")
     rows = []
     for name, pred in (("logistic_regression", _lr_predictions(split, n_train)),
-                       ("random_forest", _rf_loan_predictions(train, test))):
+                       ("random_forest", _rf_loan_predictions(train, test, forest))):
         pred = pred.checkpoint(eager=True)
         pred.write.mode("overwrite").parquet(f"{out}/predictions/{name}")
         rows.append((name, *_class_scores(pred, "status", "f1_macro")))
@@ -307,7 +313,8 @@ def _future_predictions(future: DataFrame, coefs, forest) -> DataFrame:
 
 
 def forecast_task(spark: SparkSession, source_dir: str, output_dir: str | None = None,
-                  holdout_year: int = HOLDOUT_YEAR) -> DataFrame:
+                  holdout_year: int = HOLDOUT_YEAR,
+                  forest: models.ForestSize = models.ForestSize()) -> DataFrame:
     """Least squares versus regression forest, r2 on the hold-out year."""
     schema = "model string, r2 double"
     ctx = FeatureInputs(spark, source_dir)
@@ -315,12 +322,12 @@ def forecast_task(spark: SparkSession, source_dir: str, output_dir: str | None =
     if past.limit(1).count() == 0 or present.limit(1).count() == 0:
         return spark.createDataFrame([("no_data", 0.0)], schema)
     coefs = models.least_squares(past, FORECAST_FEATURES, "trans_amount")
-    forest = models.forest_regressor(past, FORECAST_FEATURES, "trans_amount",
-                                     ["client_id", "year"])
+    fitted = models.forest_regressor(past, FORECAST_FEATURES, "trans_amount",
+                                     ["client_id", "year"], forest)
     out = _out(spark, output_dir, "forecast_task")
     # Both models score the present and the future rows in one pass: the
     # forest is broadcast to the executors once, and the scores are stored.
-    scored = _scored(rows.where(F.col("part") != "past"), coefs, forest).checkpoint(eager=True)
+    scored = _scored(rows.where(F.col("part") != "past"), coefs, fitted).checkpoint(eager=True)
     tested = scored.where(F.col("part") == "present")
     scores = []
     for name, col in (("linear_regression", "lr_trans_amount"),
@@ -339,7 +346,8 @@ def forecast_task(spark: SparkSession, source_dir: str, output_dir: str | None =
 
 
 def next_year_forecast(spark: SparkSession, source_dir: str, holdout_year: int = HOLDOUT_YEAR,
-                       output_dir: str | None = None) -> DataFrame:
+                       output_dir: str | None = None,
+                       forest: models.ForestSize = models.ForestSize()) -> DataFrame:
     """Both forecast models applied to the next-year copies of the hold-out rows.
 
     The predictions are stored below ``output_dir`` and returned as read back.
@@ -350,10 +358,10 @@ def next_year_forecast(spark: SparkSession, source_dir: str, holdout_year: int =
     if past.limit(1).count() == 0:
         return spark.createDataFrame([], schema)
     coefs = models.least_squares(past, FORECAST_FEATURES, "trans_amount")
-    forest = models.forest_regressor(past, FORECAST_FEATURES, "trans_amount",
-                                     ["client_id", "year"])
+    fitted = models.forest_regressor(past, FORECAST_FEATURES, "trans_amount",
+                                     ["client_id", "year"], forest)
     path = f"{_out(spark, output_dir, 'next_year_forecast')}/predictions"
-    predictions = _future_predictions(future, coefs, forest)
+    predictions = _future_predictions(future, coefs, fitted)
     predictions.write.mode("overwrite").parquet(path)
     return spark.read.schema(predictions.schema).parquet(path)
 
@@ -383,7 +391,7 @@ def turnover_persistence(spark: SparkSession, source_dir: str,
 # --- reliability -------------------------------------------------------------
 
 def _reliability_split(ctx: FeatureInputs) -> DataFrame:
-    rows = feat.reliability_features_of(ctx)
+    rows = _saved(feat.reliability_features_of(ctx))
     return _stable(prep.stratified_split(rows, "loan_status", ["client_id"]))
 
 
@@ -407,8 +415,8 @@ def linear_svc(spark: SparkSession, source_dir: str) -> DataFrame:
     return _svc_predictions(split)
 
 
-def reliability_task(spark: SparkSession, source_dir: str,
-                     output_dir: str | None = None) -> DataFrame:
+def reliability_task(spark: SparkSession, source_dir: str, output_dir: str | None = None,
+                     forest: models.ForestSize = models.ForestSize()) -> DataFrame:
     """Linear SVM versus random forest on clients' mean repayment score."""
     schema = "model string, accuracy double, f1_weighted double"
     split = _reliability_split(FeatureInputs(spark, source_dir))
@@ -421,7 +429,7 @@ def reliability_task(spark: SparkSession, source_dir: str,
     test = split.where(F.col("split") == "test")
     out = _out(spark, output_dir, "reliability_task")
     rf = models.forest_classifier(train, test, RELIABILITY_FEATURES, "loan_status",
-                                  ["client_id"]).select(
+                                  ["client_id"], forest).select(
         "client_id", "loan_status", F.col("prediction").cast("double"))
     rows = []
     for name, pred in (("linear_svm", _svc_predictions(split)), ("random_forest", rf)):
@@ -442,9 +450,11 @@ _METRICS = {
 }
 
 
-def mining_run(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def mining_run(spark: SparkSession, source_dir: str, output_dir: str | None = None,
+               forest: models.ForestSize = models.ForestSize()) -> DataFrame:
     """Run the four tasks and gather one scoreboard (task, model, metric, value).
 
+    On very large training sets give the tasks' forests a smaller size.
     The scoreboard, each task's test predictions and the next-year forecast
     are stored under ``output_dir``.
     """
@@ -453,7 +463,8 @@ def mining_run(spark: SparkSession, source_dir: str, output_dir: str | None = No
              "forecast": forecast_task, "reliability": reliability_task}
     rows = []
     for task, fn in tasks.items():
-        scores = fn(spark, source_dir, output_dir=f"{out}/{task}").collect()
+        size = {} if task == "segmentation" else {"forest": forest}
+        scores = fn(spark, source_dir, output_dir=f"{out}/{task}", **size).collect()
         for r in scores:
             for metric in _METRICS[task][1]:
                 rows.append((task, r["model"], metric, float(r[metric])))

@@ -24,6 +24,17 @@ def test_salted_join_equals_plain_join(spark):
         assert got == sorted(r for r in want)
 
 
+def test_copies_are_dropped_in_the_join_partitions(spark):
+    ids = spark.range(2000).select("id", F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id") % 50).alias("k"))
+    keyed = spark.createDataFrame([(k, f"name{k}") for k in range(0, 50, 2)] + [(7, "hot")], "k long, name string")
+    hot = hot_keys(ids, "k", threshold=300)
+    want = sorted(ids.join(keyed, "k").select("id", "k", "name").collect())
+    for salts in (None, hot):
+        got = salted_join(ids.union(ids), keyed.hint("merge"), "k", hot=salts, salt_columns=["id"], id_column="id")
+        assert sorted(got.select("id", "k", "name").collect()) == want
+        assert _plan(got).split("== Initial Plan ==")[-1].count("Exchange hashpartitioning") == 2  # one for each side
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bankstar.operators import star as star_ops
-from bankstar.plans import merge, pipelines, reports, sources, star
+from bankstar.plans import merge, pipelines, reports, sources, star, versions
 from bankstar.sources.bank import MissingSourceError
 from bankstar.streaming import trans_stream
 from tests.conftest import table_dir
@@ -71,14 +71,40 @@ def test_reports_are_stored_and_read_back(spark, scratch_dir):
     cells = pipelines.reporting_run(spark, bank, f"{out}/run").collect()
     published = {r.dataset: r.n_rows for r in
                  pipelines.publish_reports(spark, bank, f"{out}/published").collect()}
+    folder = versions.current(spark, f"{out}/published")
     for name in pipelines.REPORTS:
         stored = spark.read.parquet(f"{out}/run/reports/{name}")
         n_cells = sum(r.report == name for r in cells)
         assert stored.count() * (len(stored.columns) - 1) == n_cells > 0
-        assert spark.read.parquet(f"{out}/published/{name}").count() == published[name] == stored.count()
+        assert spark.read.parquet(f"{folder}/{name}").count() == published[name] == stored.count()
     assert published["scoreboard"] > 0
 
 
+def test_readers_see_the_last_whole_publication(spark, scratch_dir):
+    out = f"{scratch_dir}/versions_{uuid.uuid4().hex[:6]}"
+
+    def write(value, stop=False):
+        def run(folder):
+            spark.range(value).write.mode("overwrite").parquet(f"{folder}/first")
+            if stop:
+                raise InterruptedError
+            spark.range(value).write.mode("overwrite").parquet(f"{folder}/second")
+            return spark.createDataFrame([("first", value)], "dataset string, n_rows long")
+        return run
+
+    def read():
+        folder = versions.current(spark, out)
+        return [spark.read.parquet(f"{folder}/{name}").count() for name in ("first", "second")]
+
+    assert versions.current(spark, out) is None
+    assert versions.publish(spark, out, write(3)).collect() == [("first", 3)]
+    with pytest.raises(InterruptedError):
+        versions.publish(spark, out, write(5, stop=True))
+    assert read() == [3, 3]
+    versions.publish(spark, out, write(7))
+    assert read() == [7, 7]
+
+
 def test_merge_in_any_order_with_repeats_equals_fact(spark, banks, scratch_dir):
     bank = banks[0]
     from bankstar.plans.context import StarInputs
