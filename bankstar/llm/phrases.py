@@ -6,16 +6,18 @@ cuts, repeated passages give equal chunks. A chunk also has the next ``MOST_WORD
 so each phrase stands whole in the chunk that its first word belongs to, and is counted there
 only. The distinct chunks and their frequencies form a dictionary.
 
-Phrases are counted inside the distinct chunks, weighted by frequency: first words, then
-pairs, and so on. A phrase can only be frequent if both phrases one word shorter are, and a
-bitmap of fixed size, made from the hashes of those, rules out most others before anything
-is shuffled. Its errors only let infrequent phrases through, which the exact counts drop.
+Phrases are counted inside the distinct chunks, weighted by frequency. Most are rare, so
+hashes are counted before any phrase is written out: those of words, then of pairs, and so
+on. A phrase can only be frequent if both phrases one word shorter are, and a bitmap of fixed
+size, made from the frequent hashes, rules out most others. The phrases that are left are
+counted by their words. Equal hashes only let infrequent phrases through, which these exact
+counts drop.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,9 @@ MOST_WORDS = 5
 LEAST_COUNT = 100
 BEST = 2000
 CUT_EVERY = 64  # words, on average
-BITMAP_BITS = 1 << 26
+BITMAP_WIDTH = 26  # leading bits of a key that the bitmap tells apart
+PART_WIDTH = 8  # leading bits of a key that say where it is counted
+KEYS_HELD = 2_000_000  # counted in a task before they are sent on
 NO_LANGUAGE = "und"
 
 SPACE, BREAK = 32, 10
@@ -89,9 +93,23 @@ def gathered(batches: Iterator[pa.RecordBatch], limit: int = 8_000_000) -> Itera
         yield pa.concat_batches(held)
 
 
-def phrases_in(batch: pa.RecordBatch, size: int, frequent: np.ndarray | None) -> pa.RecordBatch:
-    """lang, phrase, key and weighted count of the phrases of ``size`` words in a batch of the
-    dictionary, without those that ``frequent``, a bitmap of keys one word shorter, rules out."""
+class Words(NamedTuple):
+    """The words of a batch of the dictionary, and the keys of the phrases that start with each."""
+
+    data: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    row: np.ndarray
+    room: np.ndarray  # words from here to the end of the chunk; 0 where no phrase is counted
+    keys: list[np.ndarray]  # of the phrases of one word, of two, and so on
+
+
+def hash_text(text: str) -> int:
+    data = np.frombuffer(text.encode(), np.uint8)
+    return int(range_hashes(data, np.array([0]), np.array([len(data)]))[0])
+
+
+def words_in(batch: pa.RecordBatch, most: int) -> Words:
     data, offsets = flat_bytes(batch.column("chunk"))
     starts, ends = word_ranges(data != SPACE, offsets)
     bounds = np.searchsorted(starts, offsets)
@@ -99,68 +117,111 @@ def phrases_in(batch: pa.RecordBatch, size: int, frequent: np.ndarray | None) ->
     place = np.arange(len(starts))
     langs = batch.column("lang").dictionary_encode()
     salts = np.array([hash_text(x) for x in langs.dictionary.to_pylist()], np.uint64)[langs.indices.to_numpy()][row]
-    words = np.append(range_hashes(data, starts, ends), np.zeros(size, np.uint64))
-    run, shorter = np.zeros(len(starts), np.uint64), None
-    for k in range(size):
-        shorter, run = run, run * np.uint64(BASE) + mixed(words[k:k + len(starts)] + np.uint64(k + 1))
-    taken = (place - bounds[row] < batch.column("own").to_numpy()[row]) & (place + size <= bounds[row + 1])
-    if frequent is not None:
-        at = mixed(shorter ^ salts) % np.uint64(BITMAP_BITS)
-        known = (frequent[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
-        taken &= known & np.append(known[1:], False)
-    taken = np.flatnonzero(taken)
-    keys = mixed(run ^ salts)[taken]
-    order = np.argsort(keys)
-    heads = np.flatnonzero(np.concatenate([[True], np.diff(keys[order]) != 0])[:len(keys)])
-    picked = taken[order[heads]]
-    counts = np.add.reduceat(batch.column("n").to_numpy()[row[taken[order]]], heads) if len(heads) else np.zeros(0, np.int64)
-    lengths = ends[picked + size - 1] - starts[picked]
-    phrases = binaries(data[spread(starts[picked], lengths)], np.cumsum(lengths))
-    return pa.record_batch({"lang": batch.column("lang").take(pa.array(row[picked])), "phrase": phrases.cast(pa.string()),
-                            "key": keys[order[heads]].view(np.int64), "n": counts})
+    words = np.append(range_hashes(data, starts, ends), np.zeros(most, np.uint64))
+    run, keys = np.zeros(len(starts), np.uint64), []
+    for k in range(most):
+        run = run * np.uint64(BASE) + mixed(words[k:k + len(starts)] + np.uint64(k + 1))
+        keys.append(mixed(run ^ salts))
+    own = place - bounds[row] < batch.column("own").to_numpy()[row]
+    return Words(data, starts, ends, row, np.where(own, bounds[row + 1] - place, 0), keys)
 
 
-def hash_text(text: str) -> int:
-    data = np.frombuffer(text.encode(), np.uint8)
-    return int(range_hashes(data, np.array([0]), np.array([len(data)]))[0])
+def known(keys: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    at = keys >> np.uint64(64 - BITMAP_WIDTH)
+    return (bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys in order, where one of each stands, and the sums of their counts."""
+    order = np.argsort(keys)
+    heads = np.flatnonzero(np.concatenate([[True], np.diff(keys[order]) != 0])[:len(keys)])
+    sums = np.add.reduceat(counts[order], heads) if len(heads) else np.zeros(0, np.int64)
+    return keys[order[heads]], order[heads], sums
 
 
-def counted(dictionary: DataFrame, size: int, frequent: np.ndarray | None) -> DataFrame:
-    """lang, phrase, key and count of the phrases of ``size`` words that ``frequent`` allows."""
-    bitmap = dictionary.sparkSession.sparkContext.broadcast(frequent)  # BITMAP_BITS at most
+def packed(keys: np.ndarray, counts: np.ndarray, least: int) -> pa.RecordBatch:
+    """Counts by key, one row for each part of the keys: 32 bits of a key, and its count up to ``least``."""
+    keys, _, counts = summed(keys, counts)
+    ends = np.searchsorted(keys >> np.uint64(64 - PART_WIDTH), np.arange(1 << PART_WIDTH), "right")
+    rows = pa.record_batch({
+        "part": np.arange(1 << PART_WIDTH, dtype=np.int32),
+        "keys": binaries((keys >> np.uint64(32 - PART_WIDTH)).astype(np.uint32), ends),
+        "counts": binaries(np.minimum(counts, least).astype(np.uint32), ends)})
+    return rows.filter(pa.array(np.diff(ends, prepend=0) > 0))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in gathered(batches):
-            for part in text_slices([batch], "chunk", 16_000_000):
-                yield phrases_in(part, size, bitmap.value)
 
-    return (dictionary.mapInArrow(run, "lang string, phrase string, key long, n long")
-            .groupBy("lang", "phrase").agg(F.min("key").alias("key"), F.sum("n").alias("n")))
+def frequent_keys(dictionary: DataFrame, size: int, frequent: np.ndarray | None, least: int) -> np.ndarray:
+    """A bitmap of the keys that phrases of ``size`` words have ``least`` times, at least.
 
+    ``frequent``, the bitmap of shorter phrases, rules most others out beforehand.
+    """
+    bitmap = dictionary.sparkSession.sparkContext.broadcast(frequent)  # 2^BITMAP_WIDTH bits
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts, held = [], [], 0
+        for part in text_slices(gathered(batches), "chunk", 16_000_000):
+            words = words_in(part, size)
+            taken = words.room >= size
+            if bitmap.value is not None:
+                shorter = known(words.keys[size - 2], bitmap.value)
+                taken &= shorter & np.append(shorter[1:], False)
+            taken = np.flatnonzero(taken)
+            found, _, n = summed(words.keys[size - 1][taken], part.column("n").to_numpy()[words.row[taken]])
+            keys.append(found)
+            counts.append(n)
+            held += len(found)
+            if held >= KEYS_HELD:
+                yield packed(np.concatenate(keys), np.concatenate(counts), least)
+                keys, counts, held = [], [], 0
+        if held:
+            yield packed(np.concatenate(keys), np.concatenate(counts), least)
+
+    def add(parts: pa.Table) -> pa.Table:
+        keys, counts = (np.frombuffer(b"".join(parts.column(c).to_pylist()), np.uint32) for c in ("keys", "counts"))
+        keys, _, counts = summed(keys, counts.astype(np.int64))
+        bits = np.zeros(1 << BITMAP_WIDTH - PART_WIDTH, bool)
+        bits[keys[counts >= least] >> np.uint32(32 + PART_WIDTH - BITMAP_WIDTH)] = True
+        return pa.table({"part": parts.column("part")[:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+
+    found = (dictionary.mapInArrow(count, "part int, keys binary, counts binary")
+             .groupBy("part").applyInArrow(add, "part int, bits binary"))
+    out = np.zeros((1 << PART_WIDTH, 1 << BITMAP_WIDTH - PART_WIDTH - 3), np.uint8)
+    for row in found.collect():  # 2^BITMAP_WIDTH bits
+        out[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    return out.ravel()
+
+
+def counted(dictionary: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """lang, phrase, size and count f of the phrases whose key is in the bitmap ``frequent``."""
+    bitmap = dictionary.sparkSession.sparkContext.broadcast(frequent)  # 2^BITMAP_WIDTH bits
 
-def bitmap_of(phrases: DataFrame) -> np.ndarray:
-    """A bitmap with the bits of all keys of ``phrases`` set."""
-    at = F.expr(f"key & {BITMAP_BITS - 1}L") + 1  # the bitmap functions count from 1
-    parts = phrases.groupBy(F.bitmap_bucket_number(at).alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits")).collect()
-    out = np.zeros(BITMAP_BITS // 8, np.uint8)
-    for row in parts:
-        bits = np.frombuffer(row["bits"], np.uint8)
-        out[(row["part"] - 1) * 4096:][:len(bits)] = bits
-    return out
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(gathered(batches), "chunk", 16_000_000):
+            words = words_in(part, MOST_WORDS)
+            for size, keys in enumerate(words.keys, 1):
+                taken = np.flatnonzero((words.room >= size) & known(keys, bitmap.value))
+                _, first, counts = summed(keys[taken], part.column("n").to_numpy()[words.row[taken]])
+                picked = taken[first]
+                lengths = words.ends[picked + size - 1] - words.starts[picked]
+                phrases = binaries(words.data[spread(words.starts[picked], lengths)], np.cumsum(lengths))
+                yield pa.record_batch({
+                    "lang": part.column("lang").take(pa.array(words.row[picked])), "phrase": phrases.cast(pa.string()),
+                    "size": np.full(len(picked), size, np.int32), "f": counts})
+
+    return (dictionary.mapInArrow(run, "lang string, phrase string, size int, f long")
+            .groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f")))
 
 
 def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> tuple[DataFrame, DataFrame]:
     """All phrases of 1 to ``MOST_WORDS`` words that occur ``least`` times in a language (lang,
     phrase, size, f), and the number of all words per language (lang, n)."""
     dictionary = stored(parse(docs), "chunks")
-    words = stored(counted(dictionary, 1, None), "words")
-    totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    levels = [words.where(F.col("n") >= least)]
-    for size in range(2, MOST_WORDS + 1):
-        levels.append(stored(counted(dictionary, size, bitmap_of(levels[-1])).where(F.col("n") >= least), "phrases"))
-    return reduce(DataFrame.union, [level.select("lang", "phrase", F.lit(size).alias("size"), F.col("n").alias("f"))
-                                    for size, level in enumerate(levels, 1)]), totals
+    frequent = None
+    for size in range(1, MOST_WORDS + 1):
+        found = frequent_keys(dictionary, size, frequent, least)
+        frequent = found if frequent is None else frequent | found
+    phrases = stored(counted(dictionary, frequent).where(F.col("f") >= least), "phrases")
+    return phrases, dictionary.groupBy("lang").agg(F.sum(F.col("own") * F.col("n")).alias("n"))
 
 
 def collocations(docs: DataFrame, least: int = LEAST_COUNT, best: int = BEST) -> DataFrame:

@@ -54,6 +54,15 @@ def test_collocations_match_plain_counts(spark):
     assert phrases.collocations(docs.limit(0)).count() == 0
 
 
+def test_rare_phrases_are_not_written_out(spark):
+    rows = [("aa", f"one two rare{i} rare{i + 1000}") for i in range(500)]
+    dictionary = phrases.parse(spark.createDataFrame(rows, "lang string, text string"))
+    words = phrases.frequent_keys(dictionary, 1, None, 400)
+    frequent = words | phrases.frequent_keys(dictionary, 2, words, 400)
+    got = phrases.counted(dictionary, frequent).collect()
+    assert {tuple(r) for r in got} == {("aa", "one", 1, 500), ("aa", "two", 1, 500), ("aa", "one two", 2, 500)}
+
+
 def test_pieces_match_the_library(spark):
     model = sentence_pieces.model_file()
     library = SentencePieceProcessor(model_proto=model)
