@@ -121,6 +121,25 @@ def test_merge_in_any_order_with_repeats_equals_fact(spark, banks, scratch_dir):
         assert sorted(merge.read_fact_table(spark, table).collect()) == want
 
 
+def test_merge_writes_few_files_for_each_bucket(spark, banks, scratch_dir):
+    from bankstar.plans.context import StarInputs
+    ctx = StarInputs(spark, banks[0])
+    table = f"{scratch_dir}/merge_{uuid.uuid4().hex[:6]}"
+    one = ctx.source.trans.where("trans_id = 1").drop("trans_id")
+    accounts = F.array(*[F.lit(r[0]) for r in ctx.bridge.select("account_id").distinct().collect()])
+    many = spark.range(800).withColumnRenamed("id", "trans_id").crossJoin(one).withColumn(
+        "account_id", accounts[(F.col("trans_id") % F.size(accounts)).cast("int")]).select(ctx.source.trans.columns)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        merge.merge_trans_batch(spark, many, ctx.bridge, table, "many", bucket_ids=50)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    stored = merge.read_fact_table(spark, table)
+    files = spark.read.parquet(f"{table}/_staging/many").inputFiles()
+    assert stored.select("trans_id").distinct().count() == 800
+    assert len(files) <= 16 + 8  # buckets and tasks
+
+
 def test_merge_finishes_a_stopped_batch_first(spark, banks, scratch_dir, monkeypatch):
     from bankstar.plans.context import StarInputs
     ctx = StarInputs(spark, banks[0])
