@@ -92,6 +92,27 @@ def test_silhouette_matches_brute_force_and_sampling(spark):
     assert abs(few.silhouette - want) < 0.07
 
 
+def test_silhouette_of_close_points_far_from_zero(spark):
+    rng = np.random.default_rng(8)
+    centers = np.array([[1e6, 0], [1e6, 5e4], [0, 2e5]])
+    labels = np.arange(240) % 3
+    x = centers[labels] + rng.normal(size=(240, 2)) * [1e-3, 1]
+    x[120:180] = x[:60]  # copies: their distance is exactly 0
+    pts = spark.createDataFrame([(i, *map(float, v), int(c)) for i, (v, c) in enumerate(zip(x, labels))],
+                                "id long, a double, b double, c int")
+    got = metrics.scalar(silhouette.silhouette_exact(pts, "id", "c", ["a", "b"], block=50, tile=8), "silhouette")
+    assert math.isclose(1 - got, 1 - _brute_silhouette(x, labels), rel_tol=1e-6)
+
+
+def test_distance_sums_of_every_point_and_cluster(spark):
+    pts = spark.range(600).selectExpr("id AS _aid", "id % 3 AS _label", "double(id) AS x")
+    sums = silhouette._pair_sums(pts, ["x"], 4, 8)
+    rows = {(r._aid, r._cluster): (r.dist_sum, r.n) for r in sums.collect()}
+    assert len(rows) == 1800
+    for (i, c), (total, n) in rows.items():
+        assert n == 200 and math.isclose(total, np.abs(np.arange(c, 600, 3) - i).sum(), rel_tol=1e-9)
+
+
 def test_single_cluster_silhouette_is_null(spark):
     pts = spark.createDataFrame([(1, 0.0, 0), (2, 1.0, 0)], "id long, x double, c int")
     assert metrics.scalar(silhouette.silhouette_exact(pts, "id", "c", ["x"]), "silhouette") is None
