@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from bankstar.operators import joins
 from bankstar.operators.joins import hot_keys, salted_join
 from bankstar.plans import reports, star
 from tests.conftest import table_dir
@@ -59,3 +60,13 @@ def test_scan_reads_only_needed_columns(spark):
     plan = _plan(df)
     scans = [line for line in plan.splitlines() if "trans.parquet" in line]
     assert scans and all("k_symbol" not in line and "balance" not in line for line in scans)
+
+
+def test_large_joins_take_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 10)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions")) + 5
+    big = spark.range(10 * tasks).selectExpr("id", "id % 97 AS k")
+    keyed = spark.range(97).selectExpr("id AS k", "id * 2 AS twice").hint("broadcast")
+    got = salted_join(big.union(big.limit(0)), keyed, "k", id_column="id")
+    assert got.rdd.getNumPartitions() == tasks
+    assert got.count() == got.where("twice = 2 * k").count() == 10 * tasks
