@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from bankstar.operators import joins
 from bankstar.operators.joins import hot_keys, salted_join
+from bankstar.operators.star import distinct_rows
 from bankstar.plans import reports, star
 from tests.conftest import table_dir
 
@@ -70,3 +71,12 @@ def test_large_joins_take_more_partitions(spark, monkeypatch):
     got = salted_join(big.union(big.limit(0)), keyed, "k", id_column="id")
     assert got.rdd.getNumPartitions() == tasks
     assert got.count() == got.where("twice = 2 * k").count() == 10 * tasks
+
+
+def test_copies_in_large_tables_are_dropped_in_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 10)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions")) + 5
+    rows = spark.range(5 * tasks).selectExpr("id", "cast(id AS string) AS name")
+    got = distinct_rows(rows.union(rows), "id")
+    assert got.rdd.getNumPartitions() == tasks
+    assert got.count() == 5 * tasks
