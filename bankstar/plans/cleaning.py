@@ -33,11 +33,17 @@ def one_spelling(text: Column) -> Column:
 
 
 def with_reasons(rows: DataFrame, name: str, clean: dict[str, DataFrame]) -> DataFrame:
-    """``rows`` with ``reasons``, the list of what is wrong with each."""
+    """The distinct ``rows`` with ``reasons``, the list of what is wrong with each.
+
+    Copies are dropped where the first reference is looked up, so that rows are shuffled once for both.
+    """
     columns, faults = rows.columns, []
+    if not REFERENCES[name]:
+        rows = rows.distinct()
     for column, target, reason in REFERENCES[name]:
         known = clean[target].select(column).distinct().withColumn(f"_known_{column}", F.lit(True))
-        rows = salted_join(rows, known, column, "left", hot=hot_keys(rows.select(column), column))
+        rows = salted_join(rows, known, column, "left", hot=hot_keys(rows.select(column), column),
+                           id_column=None if faults else columns)
         faults.append(F.when(F.col(f"_known_{column}").isNull(), F.lit(reason)))
     if name in DATED:
         faults.append(F.when(parse_date_key("date").isNull(), F.lit("date")))
@@ -57,13 +63,16 @@ def source_clean(spark: SparkSession, source_dir: str, output_dir: str | None =
     """
     checkpoint_root(spark)
     out = output_dir.rstrip("/") if output_dir else fresh_work_path(spark, "source_clean")
+    checks = fresh_work_path(spark, "source_clean_checks")
     source = BankSource(spark, source_dir).require(*REFERENCES)
     clean: dict[str, DataFrame] = {}
     reports = []
     for name in REFERENCES:
         rows = source.table(name)
-        rows = rows.withColumns({c: one_spelling(F.col(c)) for c in CATEGORIES.get(name, [])}).distinct()
-        checked = with_reasons(rows, name, clean).checkpoint()
+        rows = rows.withColumns({c: one_spelling(F.col(c)) for c in CATEGORIES.get(name, [])})
+        # Stored in columns, which takes a fraction of the space of a checkpoint's rows.
+        with_reasons(rows, name, clean).write.parquet(f"{checks}/{name}")
+        checked = spark.read.parquet(f"{checks}/{name}")
         paths = {kind: f"{out}/{kind}/{name}.parquet" for kind in ("clean", "rejected")}
         faultless = F.size("reasons") == 0
         checked.where(faultless).drop("reasons").write.mode("overwrite").parquet(paths["clean"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from bankstar.operators import joins
 from bankstar.operators.joins import hot_keys, salted_join
 from bankstar.operators.star import distinct_rows
-from bankstar.plans import reports, star
+from bankstar.plans import cleaning, reports, star
 from tests.conftest import table_dir
 
 
@@ -80,3 +80,12 @@ def test_copies_in_large_tables_are_dropped_in_more_partitions(spark, monkeypatc
     got = distinct_rows(rows.union(rows), "id")
     assert got.rdd.getNumPartitions() == tasks
     assert got.count() == 5 * tasks
+
+
+def test_cleaning_drops_copies_where_it_looks_up_references(spark):
+    accounts = spark.createDataFrame([(1,), (2,)], "account_id long")
+    loans = [(1, 1, 930101), (1, 1, 930101), (1, 1, 930102), (2, 9, 930101), (2, 9, 930101), (3, 2, 931301)]
+    rows = spark.createDataFrame(loans, "loan_id long, account_id long, date int")
+    got = cleaning.with_reasons(rows, "loan", {"account": accounts}).collect()
+    assert sorted((r.loan_id, r.date, r.reasons) for r in got) == [
+        (1, 930101, []), (1, 930102, []), (2, 930101, ["account"]), (3, 931301, ["date"])]
