@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bankstar.operators.joins import tasks_needed
 from bankstar.plans.context import StarInputs
 from bankstar.plans.sql_common import with_ctes as _with
 
@@ -18,8 +19,13 @@ DIMENSIONS = (("dim_date", "date"), ("dim_district", "district_id"), ("dim_clien
               ("dim_card", "card_id"), ("dim_account", "account_id"))
 
 
-def _weighted_keys(rows: DataFrame, bridge: DataFrame) -> DataFrame:
-    """One row per (bridge row, date key) with the number of fact rows it stands for."""
+def _weighted_keys(rows: DataFrame, bridge: DataFrame, tasks: int | None = None) -> DataFrame:
+    """One row per (bridge row, date key) with the number of fact rows it stands for.
+
+    Many rows are dealt by account to ``tasks`` partitions, which count and join them.
+    """
+    if tasks:
+        rows = rows.select("account_id", "date").repartition(tasks, "account_id")
     per_day = rows.groupBy("account_id", "date").agg(F.count(F.lit(1)).alias("w"))
     return per_day.join(bridge, "account_id")
 
@@ -49,7 +55,7 @@ def star_integrity_of(ctx: StarInputs) -> DataFrame:
     dims = {"dim_date": ctx.dim_date, "dim_district": ctx.dim_district,
             "dim_client": ctx.dim_client, "dim_card": ctx.dim_card,
             "dim_account": ctx.dim_account}
-    trans = _weighted_keys(ctx.distinct_trans, ctx.bridge).cache()
+    trans = _weighted_keys(ctx.distinct_trans, ctx.bridge, tasks_needed(ctx.source.trans)).cache()
     loans = _weighted_keys(ctx.distinct_loan, ctx.bridge)
     return _coverage("fact_trans", trans, dims).unionByName(_coverage("fact_loan", loans, dims))
 

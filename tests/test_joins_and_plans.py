@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from bankstar.operators import joins
 from bankstar.operators.joins import hot_keys, salted_join
 from bankstar.operators.star import distinct_rows
-from bankstar.plans import cleaning, reports, star
+from bankstar.plans import cleaning, integrity, reports, star
 from tests.conftest import table_dir
 
 
@@ -89,3 +89,12 @@ def test_cleaning_drops_copies_where_it_looks_up_references(spark):
     got = cleaning.with_reasons(rows, "loan", {"account": accounts}).collect()
     assert sorted((r.loan_id, r.date, r.reasons) for r in got) == [
         (1, 930101, []), (1, 930102, []), (2, 930101, ["account"]), (3, 931301, ["date"])]
+
+
+def test_key_counts_of_many_rows_stay_in_the_tasks_given(spark):
+    rows = spark.createDataFrame([(k % 5, 930101 + k % 3) for k in range(60)], "account_id long, date int")
+    bridge = spark.createDataFrame([(k, k + 10) for k in range(5)], "account_id long, card_id long").hint("broadcast")
+    got = integrity._weighted_keys(rows, bridge, 7)
+    assert got.rdd.getNumPartitions() == 7
+    assert sorted((r.card_id, r.date, r.w) for r in got.collect()) == [
+        (k, date, 4) for k in range(10, 15) for date in (930101, 930102, 930103)]
