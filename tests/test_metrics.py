@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from bankstar.operators import metrics, prep, silhouette
 
@@ -92,6 +93,19 @@ def test_silhouette_matches_brute_force_and_sampling(spark):
     assert abs(few.silhouette - want) < 0.07
 
 
+def test_silhouettes_of_two_labellings_measure_distances_once(spark, monkeypatch):
+    x = np.random.default_rng(4).normal(size=(120, 2))
+    three, two = np.arange(120) % 3, (x[:, 0] > 0).astype(int)
+    pts = spark.createDataFrame([(i, *map(float, x[i]), int(three[i]), "ab"[two[i]]) for i in range(120)],
+                                "id long, a double, b double, three int, two string").withColumn("one", F.lit(1))
+    passes, measured = [], silhouette._pair_sums
+    monkeypatch.setattr(silhouette, "_pair_sums", lambda *args: passes.append(1) or measured(*args))
+    got = silhouette.silhouettes_exact(pts, "id", ["three", "two", "one"], ["a", "b"], block=50).first()
+    assert math.isclose(got.three, _brute_silhouette(x, three), rel_tol=1e-9)
+    assert math.isclose(got.two, _brute_silhouette(x, two), rel_tol=1e-9)
+    assert got.one is None and len(passes) == 1
+
+
 def test_silhouette_of_close_points_far_from_zero(spark):
     rng = np.random.default_rng(8)
     centers = np.array([[1e6, 0], [1e6, 5e4], [0, 2e5]])
