@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -71,3 +72,18 @@ def test_forecast_scores_and_next_year(spark, scratch_dir):
     assert got.lr_trans_amount.to_numpy() == pytest.approx(np.array([want[c] for c in got.client_id]), rel=1e-4)
     low, high = past.trans_amount.min(), past.trans_amount.max()  # a forest predicts means of what it has seen
     assert got.rf_trans_amount.between(low, high).all() and got.rf_trans_amount.nunique() > 1
+
+
+def test_mining_tasks_run_side_by_side(spark, scratch_dir, monkeypatch):
+    everyone = Barrier(4, timeout=60)  # broken unless all four tasks are under way
+
+    def task(spark, source_dir, output_dir, forest=None):
+        everyone.wait()
+        return spark.sql("SELECT 'm' AS model, 0.5D AS accuracy, 0.5D AS f1_macro, 0.5D AS f1_weighted, "
+                         "0.5D AS r2, 3 AS clusters, 0.5D AS silhouette")
+
+    for name in ("loan_status_task", "segmentation_task", "forecast_task", "reliability_task"):
+        monkeypatch.setattr(mining, name, task)
+    board = mining.mining_run(spark, "unused", f"{scratch_dir}/{uuid.uuid4().hex[:8]}").collect()
+    assert len(board) == 7 and {(r.metric, r.value) for r in board if r.task == "segmentation"} == {
+        ("clusters", 3.0), ("silhouette", 0.5)}
