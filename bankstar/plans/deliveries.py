@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bankstar.operators.joins import tasks_needed
 from bankstar.plans.versions import complete_entries
 from bankstar.sources.bank import to_declared
 from bankstar.sources.folder import csv_tables
@@ -75,4 +76,8 @@ def load_delivery(spark: SparkSession, folder: str, table: str, name: str, deliv
 def published(spark: SparkSession, table: str) -> DataFrame | None:
     """The distinct rows of the published table; None before the first delivery."""
     places = [f"{table}/{place}" for _, _, place in ledger(spark, table).values()]
-    return spark.read.parquet(*places).dropDuplicates() if places else None
+    if not places:
+        return None
+    rows = spark.read.parquet(*places)
+    n = tasks_needed(rows)  # with fewer rows in each task, these don't have to be spilled
+    return (rows.repartition(n, *rows.columns) if n else rows).dropDuplicates()

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from bankstar.operators import joins
 from bankstar.plans import active_clients, deliveries, forecasts
 from bankstar.plans.context import FeatureInputs, StarInputs
 from bankstar.plans.features import client_year_activity
@@ -65,6 +66,16 @@ def test_stopped_load_leaves_the_old_table(spark, scratch_dir, monkeypatch):
     assert load("b")[0] == {("one.csv", "same", 0), ("two.csv", "same", 0), ("three.csv", "same", 0)}
 
 
+def test_large_tables_lose_copies_in_more_tasks(spark, scratch_dir, monkeypatch):
+    folder, table = fresh(scratch_dir), f"{scratch_dir}/{uuid.uuid4().hex[:8]}"
+    (folder / "one.csv").write_text("disp_id;client_id;account_id;type\n" + "".join(
+        f"{i % 60};2;3;OWNER\n" for i in range(120)))
+    deliveries.load_delivery(spark, str(folder), table, "disp", "a")
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 10)
+    rows = deliveries.published(spark, table)
+    assert rows.rdd.getNumPartitions() == 12 and rows.count() == 60
+
+
 def test_clients_of_several_deliveries_are_those_of_one(spark, scratch_dir):
     tables, state = table_dir("odd"), f"{scratch_dir}/{uuid.uuid4().hex[:8]}"
     ctx = StarInputs(spark, tables)
