@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bankstar.functions.dates import issue_day
@@ -35,33 +35,42 @@ def account_month_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Quiet months carry the balance forward. ``unexplained`` is the part of a month's
     change that its bookings do not explain. Transactions are reduced to one row per
-    account and month first, so the windows stay as short as the calendar.
+    account and month first, so the window stays as short as the calendar; each of these
+    rows then gives the quiet months up to the next one.
     """
     ctx = StarInputs(spark, source_dir)
     known = ctx.source.account.select("account_id").distinct()
+    month = F.trunc("day", "month")
     trans = star.with_valid_day(ctx.distinct_trans.join(known, "account_id", "left_semi"))
     is_credit = F.coalesce(F.col("type") == "credit", F.lit(False))
     last = F.max(F.when(F.col("balance").isNotNull(), F.struct("day", "trans_id", "balance")))["balance"]
-    months = trans.groupBy("account_id", F.trunc("day", "month").alias("start")).agg(
+    months = trans.groupBy("account_id", month.alias("start")).agg(
         F.sum(F.when(is_credit, F.col("amount"))).alias("credits"),
         F.sum(F.when(~is_credit, F.col("amount"))).alias("debits"),
         last.alias("balance"), F.count("*").alias("n_trans"))
-    end = months.agg(F.max("start").alias("end"))
-    first = months.groupBy("account_id").agg(F.min("start").alias("first"))
-    every = first.crossJoin(F.broadcast(end)).select(  # ``end`` is one row
-        "account_id", F.explode(F.expr("sequence(first, end, interval 1 month)")).alias("start"))
+    # Copies of a transaction don't change the latest month, so this needs no shuffle of them.
+    end = star.with_valid_day(ctx.source.trans.select("account_id", "date").join(known, "account_id", "left_semi")).agg(
+        F.max(month).alias("end"))
     by_month = Window.partitionBy("account_id").orderBy("start")
-    closing = F.last("balance", ignorenulls=True).over(by_month)
-    money = "decimal(38,2)"
-    rows = (every.join(months, ["account_id", "start"], "left")
-            .withColumn("closing_balance", closing)
-            .withColumn("opening_balance", F.lag("closing_balance").over(by_month))
-            .withColumn("credits", F.coalesce("credits", F.lit(0)).cast(money))
-            .withColumn("debits", F.coalesce("debits", F.lit(0)).cast(money)))
+    booked = (months.withColumn("closing_balance", F.last("balance", ignorenulls=True).over(by_month))
+              .withColumn("before", F.lag("closing_balance").over(by_month))
+              .withColumn("next", F.lead("start").over(by_month))
+              .crossJoin(F.broadcast(end)))  # ``end`` is one row
+    until = F.coalesce(F.add_months("next", -1), "end")
+    rows = booked.withColumn("month", F.explode(F.sequence("start", until, F.expr("interval 1 month"))))
+    quiet, money = F.col("month") > F.col("start"), "decimal(38,2)"
+
+    def of_month(column: str) -> Column:
+        return F.when(quiet, 0).otherwise(F.coalesce(column, F.lit(0)))
+
+    rows = rows.select(
+        "account_id", "month", F.when(quiet, F.col("closing_balance")).otherwise(F.col("before")).alias("opening_balance"),
+        of_month("credits").cast(money).alias("credits"), of_month("debits").cast(money).alias("debits"),
+        "closing_balance", of_month("n_trans").alias("n_trans"))
     change = F.col("closing_balance") - F.col("opening_balance")
     return rows.select(
-        "account_id", F.year("start").alias("year"), F.month("start").alias("month"), "opening_balance",
-        "credits", "debits", "closing_balance", F.coalesce("n_trans", F.lit(0)).alias("n_trans"),
+        "account_id", F.year("month").alias("year"), F.month("month").alias("month"), "opening_balance",
+        "credits", "debits", "closing_balance", "n_trans",
         (change - F.col("credits") + F.col("debits")).cast(money).alias("unexplained"))
 
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bankstar.operators import joins
-from bankstar.plans import active_clients, deliveries, forecasts
+from bankstar.plans import active_clients, deliveries, forecasts, history
 from bankstar.plans.context import FeatureInputs, StarInputs
 from bankstar.plans.features import client_year_activity
 from bankstar.plans.reports import cube_accounts
@@ -76,6 +76,11 @@ def test_large_tables_lose_copies_in_more_tasks(spark, scratch_dir, monkeypatch)
     assert rows.rdd.getNumPartitions() == 12 and rows.count() == 60
 
 
+def test_monthly_balances_drop_copies_once(spark):
+    plan = history.account_month_snapshot(spark, table_dir("sf0.001"))._jdf.queryExecution().optimizedPlan()
+    assert plan.toString().count("Aggregate [trans_id") == 1
+
+
 def test_clients_of_several_deliveries_are_those_of_one(spark, scratch_dir):
     tables, state = table_dir("odd"), f"{scratch_dir}/{uuid.uuid4().hex[:8]}"
     ctx = StarInputs(spark, tables)
